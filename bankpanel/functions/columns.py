@@ -55,15 +55,19 @@ def is_finite(c: str | Column) -> Column:
     return F.abs(_col(c)) < F.lit(INFINITY)
 
 
-def normalize_code(c: str | Column, sentinel: int | None = 99999) -> Column:
+def normalize_code(c: str | Column, sentinel: int | None = 99999, integral: bool = False) -> Column:
     """A numeric code as decimal digits, truncated toward zero.
 
     NULL and NaN give NULL, and so does the sentinel that marks a missing code
     in the source files, which means a genuine 99999 is lost too.  An infinite
-    code fails the job, as the cast does under ANSI mode.
+    code fails the job, as the cast does under ANSI mode.  ``integral`` marks
+    an integer column, which is formatted without passing through double.
     """
-    c = _col(c).cast("double")
-    whole = F.when(F.isnan(c), F.lit(None).cast("long")).otherwise(c.cast("long"))
+    if integral:
+        whole = _col(c).cast("long")
+    else:
+        c = _col(c).cast("double")
+        whole = F.when(F.isnan(c), F.lit(None).cast("long")).otherwise(c.cast("long"))
     if sentinel is not None:
         whole = F.nullif(whole, F.lit(sentinel).cast("long"))
     return whole.cast("string")

@@ -17,7 +17,9 @@ from bankpanel.operators.cohorts import (
     cohort_sizes as count_per_cohort,
 )
 from bankpanel.plans import datasets as ds
-from bankpanel.sources import read_series, read_staged_panel, table_path
+from bankpanel.plans import ingest, profile, refresh
+from bankpanel.session import output_root
+from bankpanel.sources import read_bank_filings, read_series, read_staged_panel, table_path
 
 
 def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +125,153 @@ def panel_with_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quartile_chart_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart tables of the published quartile series."""
     return ds.quartile_chart_data(read_series(spark, table_path(tables_dir, "cohort_series")))
+
+
+def panel_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leverage and liquidity of every staged filing, NULL where a guard rejects it."""
+    from bankpanel.plans.audit import panel_ratios as ratios
+
+    return ratios(_panel(spark, tables_dir))
+
+
+def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each cleaning stage of the published datasets."""
+    from bankpanel.plans.audit import cleaning_audit as audit
+
+    return audit(_panel(spark, tables_dir))
+
+
+# --------------------------------------------------------------------- profiles
+
+
+def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, banks and date range of the staged panel."""
+    return profile.panel_coverage(_panel(spark, tables_dir))
+
+
+def raw_filing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, banks and date range of the raw filings."""
+    return profile.raw_filing_coverage(_filings(spark, tables_dir))
+
+
+def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, series and date range per published dataset."""
+    return profile.series_coverage(_series(spark, tables_dir))
+
+
+def distinct_series_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series identifiers per dataset with observations and span."""
+    return profile.distinct_series_ids(_series(spark, tables_dir))
+
+
+def series_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution summary per published dataset, exact quartiles."""
+    return profile.series_describe(_series(spark, tables_dir))
+
+
+def cross_section_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and date: median, mean, std and count."""
+    return profile.cross_section_stats(_series(spark, tables_dir))
+
+
+def dispersion_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and date: median and the band of one std around it."""
+    return profile.series_dispersion_band(_series(spark, tables_dir))
+
+
+def series_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100-bin histogram per published dataset, leverage capped at 50."""
+    return profile.series_histogram(_series(spark, tables_dir))
+
+
+def series_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First five rows of each dataset in published order."""
+    return profile.series_preview(_series(spark, tables_dir))
+
+
+def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series row with its position in its dataset's published order."""
+    return profile.ordered_series(_series(spark, tables_dir))
+
+
+def leverage_cross_section_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-date cross section of bank leverage computed from the staged panel."""
+    return profile.panel_cross_section(ds.bank_leverage(_panel(spark, tables_dir)))
+
+
+def liquidity_cross_section_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-date cross section of bank liquidity computed from the staged panel."""
+    return profile.panel_cross_section(ds.bank_liquidity(_panel(spark, tables_dir)))
+
+
+def leverage_histogram_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of bank leverage capped at 50, from the staged panel."""
+    return profile.leverage_histogram(ds.bank_leverage(_panel(spark, tables_dir)))
+
+
+def panel_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(rssdid, date) pairs filed more than once and their distinct measure triples."""
+    return profile.panel_key_duplicates(_panel(spark, tables_dir))
+
+
+def approx_banks_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: exact filings and estimated distinct banks."""
+    return profile.approx_banks_per_date(_panel(spark, tables_dir))
+
+
+def approx_cross_section_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and date: approximate quartiles and exact count."""
+    return profile.approx_cross_section_quantiles(_series(spark, tables_dir))
+
+
+def approx_series_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: exact moments and approximate quartiles."""
+    return profile.approx_series_describe(_series(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- ingestion
+
+
+def normalize_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine code columns of raw filings as digit strings."""
+    return ingest.normalize_codes(_filings(spark, tables_dir))
+
+
+def parse_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings per report-date code, with the code read as a date."""
+    return ingest.parse_report_dates(_filings(spark, tables_dir))
+
+
+def raw_bank_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank leverage straight from raw filings (staged in memory, not written)."""
+    return ds.bank_leverage(ingest.stage_filings(_filings(spark, tables_dir)))
+
+
+def ingest_bank_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the staged panel from raw filings and returns it as written."""
+    return refresh.stage_panel(_filings(spark, tables_dir), output_root(spark))
+
+
+def publish_ratio_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds and writes the four ratio datasets; returns their union."""
+    return refresh.publish_ratio_datasets(_panel(spark, tables_dir), output_root(spark))
+
+
+def publish_quartile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds and writes the two quartile datasets; returns their union."""
+    return refresh.publish_quartile_datasets(_panel(spark, tables_dir), output_root(spark))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw filings to the staged panel and the six published datasets, all written."""
+    return refresh.full_refresh(_filings(spark, tables_dir), output_root(spark))
+
+
+def quartile_charts_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes both quartile datasets and returns their labelled chart tables."""
+    series = refresh.publish_quartile_datasets(_panel(spark, tables_dir), output_root(spark))
+    return ds.quartile_chart_data(series)
+
+
+def _filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_bank_filings(spark, table_path(tables_dir, "bank_filings"))

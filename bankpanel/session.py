@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own is as durable as its executors.
+        local = tempfile.mkdtemp(prefix="bankpanel-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", local)
+        sc.setCheckpointDir(local)
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
@@ -47,3 +55,31 @@ def new_run_id() -> str:
     """A sortable, unique identifier for one run of a job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED_CONF = "bankpanel.shipped.zip"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes the ``bankpanel`` package importable in Python workers (once per session).
+
+    Needed where executors run library code by reference, such as the Stata
+    data source.  The package is zipped into a fresh temporary folder on the
+    driver and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="bankpanel-pkg-"), "bankpanel.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, target)

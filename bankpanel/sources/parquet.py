@@ -91,9 +91,13 @@ def read_bank_filings(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols, *extra)
 
 
-def read_staged_panel(spark: SparkSession, path: str) -> DataFrame:
-    """The normalised panel, with ``date`` as a calendar day."""
-    raw = spark.read.parquet(path)
+def read_staged_panel(spark: SparkSession, path: str, reader=None) -> DataFrame:
+    """The normalised panel, with ``date`` as a calendar day.
+
+    ``reader`` may be a ``DataFrameReader`` with a declared schema; by default
+    the file's own schema is used.
+    """
+    raw = (reader or spark.read).parquet(path)
     df = _to_calendar_day(raw, "date")
     extra = [c for c in raw.columns if c not in PANEL_SCHEMA.fieldNames()]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in PANEL_SCHEMA.fields]
