@@ -275,3 +275,39 @@ def quartile_charts_from_panel(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bank_filings(spark, table_path(tables_dir, "bank_filings"))
+
+
+def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage, statistics, cross sections and histograms of the published series."""
+    return profile.summary_report(_series(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ forecasting
+
+
+def naive_forecast_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: mean absolute one-step change (the naive forecast error)."""
+    from bankpanel.operators.forecast import naive_forecast_scale as scale
+
+    return scale(_series(spark, tables_dir))
+
+
+def naive_holdout_mase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: MASE of a last-value forecast on the final four rows."""
+    from bankpanel.operators.forecast import naive_holdout_mase as mase
+
+    return mase(_series(spark, tables_dir))
+
+
+def exponential_smoothing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: grid-searched simple exponential smoothing and its next value."""
+    from bankpanel.operators.forecast import exponential_smoothing
+
+    return exponential_smoothing(_series(spark, tables_dir))
+
+
+def global_leverage_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One pooled autoregressive model over all series; next four quarters of each."""
+    from bankpanel.operators.global_model import global_forecast
+
+    return global_forecast(_series(spark, tables_dir), ds.RATIO_DATASETS)

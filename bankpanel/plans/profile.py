@@ -157,3 +157,45 @@ def approx_series_describe(series: DataFrame) -> DataFrame:
         "dataset", "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
     )
+
+
+def summary_report(series: DataFrame) -> DataFrame:
+    """The summary notebook as one long table.
+
+    ``section, dataset, ds, bin, statistic, value``: coverage (rows, series,
+    first and last date in ``ds``), describe (count, mean, std, min, quartiles,
+    max), cross_section (median, mean, std, count, lower, upper per date) and
+    histogram (lower, upper, count per bin).
+    """
+
+    def cells(df: DataFrame, section: str, stats: list[str], ds_col=None, bin_col=None) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stats])
+        return df.select(
+            F.lit(section).alias("section"),
+            "dataset",
+            (F.col(ds_col) if ds_col else F.lit(None).cast("date")).alias("ds"),
+            (F.col(bin_col) if bin_col else F.lit(None).cast("int")).alias("bin"),
+            F.explode(arr).alias("_c"),
+        ).select("section", "dataset", "ds", "bin", "_c.statistic", "_c.value")
+
+    cov = series_coverage(series)
+    dates = cov.select(
+        F.lit("coverage").alias("section"), "dataset",
+        F.explode(F.array(
+            F.struct(F.col("first_ds").alias("ds"), F.lit("first_ds").alias("statistic")),
+            F.struct(F.col("last_ds").alias("ds"), F.lit("last_ds").alias("statistic")),
+        )).alias("_d"),
+    ).select("section", "dataset", "_d.ds", F.lit(None).cast("int").alias("bin"), "_d.statistic",
+             F.lit(None).cast("double").alias("value"))
+    parts = [
+        cells(cov, "coverage", ["rows", "series"]),
+        dates,
+        cells(series_describe(series), "describe", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        cells(dispersion_band(cross_section_stats(series)), "cross_section",
+              ["median", "mean", "std", "count", "lower", "upper"], ds_col="ds"),
+        cells(series_histogram(series), "histogram", ["lower", "upper", "count"], bin_col="bin"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
