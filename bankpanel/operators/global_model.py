@@ -1,24 +1,33 @@
 """One autoregressive model trained across all series (a global forecaster).
 
-Each series is scaled by the mean absolute value of its training rows, so
-leverage (around 10) and liquidity (around 0.05) share one model.  Features
-are the previous ``lags`` scaled values and a one-hot dataset indicator; the
-target is the next scaled value.  Training is Spark ML's distributed linear
-regression; the fitted coefficients (a handful of numbers) are applied with
-column arithmetic to roll each series forward ``horizon`` quarters.
+Each series is put on a common footing by its naive scale (the mean absolute
+one-step change of its training rows), so leverage (around 10) and liquidity
+(around 0.05) share one model.  The model predicts the next scaled change
+from the previous ``lags`` scaled changes (and, optionally, the scaled gap
+between the last value and the series' training mean), with separate terms
+per dataset.  A model with all coefficients zero is the naive last-value
+forecast.
+
+Training is a distributed least-squares fit over every series window;
+scaled values are clipped at ``clip`` for training only, so a few extreme
+filings cannot dominate.  The fitted coefficients (a few dozen numbers) are
+applied with column arithmetic to roll each series forward ``horizon``
+quarters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankpanel.operators.forecast import SERIES_KEYS, next_quarter_end
 
 LAGS = 4
 HORIZON = 4
+CLIP = 5.0
 
 
 def _prepared(series: DataFrame, keys: Sequence[str], lags: int, holdout: int) -> DataFrame:
@@ -28,13 +37,20 @@ def _prepared(series: DataFrame, keys: Sequence[str], lags: int, holdout: int) -
         series.withColumn("_r", F.row_number().over(w))
         .withColumn("_n", F.count(F.lit(1)).over(whole))
         .withColumn("_train", F.col("_r") <= F.col("_n") - holdout)
+        .withColumn("_d", F.col("y") - F.lag("y").over(w))
+    )
+    train = F.col("_train")
+    rows = rows.withColumn("_s", F.avg(F.when(train, F.abs("_d"))).over(whole)).withColumn(
+        "_m", F.avg(F.when(train, F.col("y"))).over(whole)
     )
-    scale = F.avg(F.when(F.col("_train"), F.abs("y"))).over(whole)
-    rows = rows.withColumn("_s", F.when(scale > 0, scale).otherwise(F.lit(1.0)))
-    rows = rows.withColumn("_z", F.col("y") / F.col("_s"))
+    rows = rows.withColumn("_dz", F.col("_d") / F.col("_s"))
     for k in range(1, lags + 1):
-        rows = rows.withColumn(f"_lag{k}", F.lag("_z", k).over(w))
-    return rows
+        rows = rows.withColumn(f"_dz{k}", F.lag("_dz", k).over(w))
+    return rows.withColumn("_gap", (F.lag("y", 1).over(w) - F.col("_m")) / F.col("_s"))
+
+
+def _clipped(c: Column, clip: float) -> Column:
+    return F.least(F.greatest(c, F.lit(-clip)), F.lit(clip))
 
 
 def fit_global_model(
@@ -43,24 +59,47 @@ def fit_global_model(
     keys: Sequence[str] = SERIES_KEYS,
     lags: int = LAGS,
     holdout: int = 0,
-    reg: float = 1e-6,
-):
-    """Fits the pooled model; returns (intercept, lag coefficients, dataset coefficients)."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    clip: float = CLIP,
+    reg: float = 1e-4,
+    mean_reversion: bool = False,
+) -> dict[str, list[float]]:
+    """Fits the pooled model; returns per dataset ``[bias, gap, lag1..lagN]`` coefficients.
 
+    The least-squares fit is solved from its sufficient statistics: one
+    grouped aggregation sums ``x x'`` and ``x y`` per dataset over every
+    training window (partial sums are combined map-side, so only a few
+    numbers per task are shuffled), and the small ridge system of each
+    dataset is solved on the driver.  A dataset without training windows gets
+    all-zero coefficients, the naive forecast.
+    """
     rows = _prepared(series, keys, lags, holdout)
-    indicators = [F.when(F.col("dataset") == F.lit(d), 1.0).otherwise(0.0).alias(f"_is_{i}") for i, d in enumerate(datasets)]
-    lag_cols = [f"_lag{k}" for k in range(1, lags + 1)]
-    train = rows.where(F.col("_train") & F.col(lag_cols[-1]).isNotNull()).select(
-        *lag_cols, *indicators, F.col("_z").alias("label")
-    )
-    assembler = VectorAssembler(inputCols=lag_cols + [f"_is_{i}" for i in range(len(datasets))], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0).fit(
-        assembler.transform(train)
+    usable = F.col("_train") & (F.col("_s") > 0) & F.col(f"_dz{lags}").isNotNull()
+    gap = [_clipped(F.col("_gap"), clip)] if mean_reversion else []
+    inputs = [F.lit(1.0), *gap] + [_clipped(F.col(f"_dz{k}"), clip) for k in range(1, lags + 1)]
+    width = len(inputs)
+    train = rows.where(usable & F.col("dataset").isin(list(datasets))).select(
+        "dataset", *[x.alias(f"_x{j}") for j, x in enumerate(inputs)], _clipped(F.col("_dz"), clip).alias("_y")
     )
-    coef = list(model.coefficients)
-    return float(model.intercept), coef[:lags], coef[lags:]
+    moments = [
+        F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_xx{i}_{j}") for i in range(width) for j in range(i, width)
+    ] + [F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_xy{i}") for i in range(width)]
+    sums = {r["dataset"]: r for r in train.groupBy("dataset").agg(*moments).collect()}
+    fitted = {}
+    for d in datasets:
+        r = sums.get(d)
+        if r is None:
+            fitted[d] = [0.0] * width
+            continue
+        xx = np.zeros((width, width))
+        for i in range(width):
+            for j in range(i, width):
+                xx[i, j] = xx[j, i] = r[f"_xx{i}_{j}"]
+        xy = np.array([r[f"_xy{i}"] for i in range(width)])
+        n = max(xx[0, 0], 1.0)
+        fitted[d] = [float(c) for c in np.linalg.solve(xx + reg * n * np.eye(width), xy)]
+    if not mean_reversion:
+        fitted = {d: [c[0], 0.0, *c[1:]] for d, c in fitted.items()}
+    return fitted
 
 
 def global_forecast(
@@ -70,35 +109,57 @@ def global_forecast(
     lags: int = LAGS,
     horizon: int = HORIZON,
     holdout: int = 0,
+    mean_reversion: bool = False,
 ) -> DataFrame:
-    """Forecasts of the next ``horizon`` quarters of every series with ``lags`` rows.
+    """Forecasts of the next ``horizon`` quarters of every series.
 
     With ``holdout`` > 0 the last ``holdout`` rows of each series are left out
     of training and the forecast starts after the training rows, so it can be
-    scored against them.  Returns ``dataset, unique_id, step, ds, y_hat``.
+    scored against them.  A series without a usable scale (one row, or no
+    change) gets its last value.  Returns ``dataset, unique_id, step, ds, y_hat``.
     """
-    intercept, lag_coef, ds_coef = fit_global_model(series, datasets, keys, lags, holdout)
+    coef = fit_global_model(series, datasets, keys, lags, holdout, mean_reversion=mean_reversion)
     rows = _prepared(series, keys, lags, holdout).where(F.col("_train"))
     last = Window.partitionBy(*keys).orderBy(F.col("_r").desc())
     recent = rows.withColumn("_back", F.row_number().over(last)).where(F.col("_back") <= lags)
     state = recent.groupBy(*keys).agg(
         F.max("_s").alias("_s"),
+        F.max("_m").alias("_m"),
         F.max("ds").alias("_last_ds"),
-        F.count(F.lit(1)).alias("_have"),
-        *[F.max(F.when(F.col("_back") == k, F.col("_z"))).alias(f"_h{k}") for k in range(1, lags + 1)],
-    ).where(F.col("_have") == lags)
-    base = F.lit(intercept)
-    for i, d in enumerate(datasets):
-        base = base + F.when(F.col("dataset") == F.lit(d), F.lit(ds_coef[i])).otherwise(F.lit(0.0))
-    history = [F.col(f"_h{k}") for k in range(1, lags + 1)]
-    steps = []
-    for step in range(1, horizon + 1):
-        pred = base
+        F.max(F.when(F.col("_back") == 1, F.col("y"))).alias("_y"),
+        *[F.max(F.when(F.col("_back") == k, F.col("_dz"))).alias(f"_h{k}") for k in range(1, lags + 1)],
+    )
+
+    def term(j: int) -> Column:
+        expr = F.lit(0.0)
+        for d in datasets:
+            expr = F.when(F.col("dataset") == F.lit(d), F.lit(coef[d][j])).otherwise(expr)
+        return expr
+
+    # Coefficients of each row's dataset, then a fold over the forecast steps.
+    coefs = F.struct(*[term(j).alias(f"c{j}") for j in range(2 + lags)])
+    start = F.struct(
+        F.col("_y").alias("level"),
+        F.array(*[F.coalesce(F.col(f"_h{k}"), F.lit(0.0)) for k in range(1, lags + 1)]).alias("hist"),
+        F.array().cast("array<double>").alias("out"),
+    )
+    usable = F.col("_s").isNotNull() & (F.col("_s") > 0)
+
+    def step(acc, _i):
+        gap = (acc["level"] - F.col("_m")) / F.col("_s")
+        dz = F.col("_c.c0") + F.col("_c.c1") * gap
         for k in range(lags):
-            pred = pred + F.lit(lag_coef[k]) * history[k]
-        steps.append(F.struct(F.lit(step).alias("step"), (pred * F.col("_s")).alias("y_hat")))
-        history = [pred] + history[:-1]
-    out = state.select(*keys, "_last_ds", F.explode(F.array(*steps)).alias("_p"))
+            dz = dz + F.col(f"_c.c{k + 2}") * acc["hist"][k]
+        dz = F.when(usable, dz).otherwise(F.lit(0.0))
+        nxt = acc["level"] + dz * F.coalesce(F.col("_s"), F.lit(0.0))
+        hist = F.concat(F.array(dz), F.slice(acc["hist"], 1, lags - 1))
+        return F.struct(nxt.alias("level"), hist.alias("hist"), F.concat(acc["out"], F.array(nxt)).alias("out"))
+
+    rolled = state.withColumn("_c", coefs).withColumn(
+        "_path", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)["out"]
+    )
+    steps = F.transform(F.col("_path"), lambda v, i: F.struct((i + 1).alias("step"), v.alias("y_hat")))
+    out = rolled.select(*keys, "_last_ds", F.explode(steps).alias("_p"))
     return out.select(
         *keys,
         F.col("_p.step").cast("int").alias("step"),

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "bankpanel.output.dir"
+OUTPUT_DIR_CONF = "spark.bankpanel.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their outputs when the caller names no folder.
 
-    ``bankpanel.output.dir`` wins; otherwise a ``bankpanel-output`` folder next
+    ``spark.bankpanel.output.dir`` wins; otherwise a ``bankpanel-output`` folder next
     to the checkpoint data is used, which is shared storage on a cluster.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -57,7 +57,7 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-_SHIPPED_CONF = "bankpanel.shipped.zip"
+_SHIPPED_CONF = "spark.bankpanel.shipped.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
