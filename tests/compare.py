@@ -53,6 +53,21 @@ def _close(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
     return a == b
 
 
+def assert_same_collected(got_df, want_df, rel: float = 1e-9) -> int:
+    """Asserts two Spark results hold equal multisets of rows (floats within ``rel``).
+
+    Sums of doubles depend on the order rows are added in, so results built
+    batch by batch may differ from a one-pass result in the last bits.
+    """
+    assert got_df.columns == want_df.columns, (got_df.columns, want_df.columns)
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_df.collect()), key=_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel) for a, b in zip(g, w)), (g, w)
+    return len(got)
+
+
 def assert_same_rows(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) -> int:
     """Asserts equal column names and equal multisets of rows (floats within ``rel``)."""
     got_cols = spark_df.columns

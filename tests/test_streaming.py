@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bankpanel.plans import datasets as ds
 from bankpanel.sources import read_staged_panel, table_path
 from bankpanel.streaming import incremental as inc
+from tests.compare import assert_same_collected
 from tests.conftest import data_dir
 
 CHUNKS = 4
@@ -29,8 +30,7 @@ def arrivals(spark):
 
 
 def _same(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+    assert assert_same_collected(a, b) > 0
 
 
 @pytest.mark.parametrize(
