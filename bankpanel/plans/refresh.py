@@ -4,12 +4,16 @@ Every stage writes through ``sources.store`` (a new folder per run and a
 commit record once it is complete), so a rerun replaces the published outputs
 with identical content and a stop at any point leaves no partial output
 visible.  Shared inputs are read from the written files instead of being
-recomputed.
+recomputed.  Outputs that do not depend on each other are written by
+concurrent Spark jobs, so small outputs do not leave the cluster idle while
+they run one after another.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,23 @@ def _report(audit: DataFrame) -> None:
         log.info("%s step %d %s: %d rows", row["dataset"], row["step"], row["stage"], row["rows"])
 
 
+def _concurrently(*steps: Callable[[], object]) -> list:
+    """Runs independent steps (each one or more Spark jobs) at once; results in order.
+
+    The first failure is raised once every step has finished, so no write is
+    left running behind a failed stage.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
+
+
+def _write_all(outputs: dict[str, DataFrame], out_dir: str, run_id: str) -> None:
+    _concurrently(*[lambda df=df, name=name: write_committed(df, out_dir, name, run_id) for name, df in outputs.items()])
+
+
 def stage_panel(filings: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Writes the staged panel from raw filings and returns it as written."""
     write_committed(stage_filings(filings), out_dir, STAGED_PANEL, run_id)
@@ -61,9 +82,7 @@ def publish_ratio_datasets(panel: DataFrame, out_dir: str, run_id: str | None =
         "bank_liquidity": ds.bank_liquidity(panel),
         "holding_liquidity": ds.holding_liquidity(panel),
     }
-    for name, df in built.items():
-        write_committed(df, out_dir, name, run_id)
-    write_committed(ratio_audit(panel).coalesce(1), out_dir, "ratio_audit", run_id)
+    _write_all({**built, "ratio_audit": ratio_audit(panel).coalesce(1)}, out_dir, run_id)
     _report(read_committed(spark, out_dir, "ratio_audit"))
     return _union({name: read_committed(spark, out_dir, name) for name in built})
 
@@ -83,14 +102,12 @@ def publish_quartile_datasets(panel: DataFrame, out_dir: str, run_id: str | None
         "leverage_ew_quartile": ds.leverage_by_count_quartile(panel, labelled),
         "leverage_vw_quartile": ds.leverage_by_value_quartile(panel, labelled),
     }
-    for name, df in built.items():
-        write_committed(df, out_dir, name, run_id)
+    sizes = cohorts.groupBy("ew_quartile", "vw_quartile").count()
+    _write_all({**built, COHORT_SIZES: sizes.coalesce(1)}, out_dir, run_id)
     written = {name: read_committed(spark, out_dir, name) for name in built}
     audit = quartile_audit(panel, written["leverage_ew_quartile"], written["leverage_vw_quartile"])
     write_committed(audit.coalesce(1), out_dir, "quartile_audit", run_id)
     _report(read_committed(spark, out_dir, "quartile_audit"))
-    sizes = cohorts.groupBy("ew_quartile", "vw_quartile").count()
-    write_committed(sizes.coalesce(1), out_dir, COHORT_SIZES, run_id)
     for row in read_committed(spark, out_dir, COHORT_SIZES).collect():  # at most 16 rows
         log.info("cohort ew=%s vw=%s banks=%d", row[0], row[1], row[2])
     return _union(written)
@@ -100,6 +117,8 @@ def full_refresh(filings: DataFrame, out_dir: str, run_id: str | None = None) ->
     """Raw filings to staged panel to the six published datasets, all written."""
     run_id = run_id or new_run_id()
     panel = stage_panel(filings, out_dir, run_id)
-    ratios = publish_ratio_datasets(panel, out_dir, run_id)
-    quartiles = publish_quartile_datasets(panel, out_dir, run_id)
+    ratios, quartiles = _concurrently(
+        lambda: publish_ratio_datasets(panel, out_dir, run_id),
+        lambda: publish_quartile_datasets(panel, out_dir, run_id),
+    )
     return ratios.unionByName(quartiles)
