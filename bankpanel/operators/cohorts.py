@@ -48,9 +48,12 @@ def first_observation(
 def global_rank(
     df: DataFrame, size: str = "initial_assets", entity: str = "rssdid", out: str = "rank"
 ) -> DataFrame:
-    """Ranks 1..n by ascending size, ties by entity as text; every rank is used once."""
-    ranked = ordered_positions(df, order_by=[size, entity], position=out)
-    return ranked.withColumn(out, F.col(out).cast("long"))
+    """Ranks 1..n by ascending size, ties by entity as text; every rank is used once.
+
+    ``_n`` carries n, the number of ranked entities.
+    """
+    ranked = ordered_positions(df, order_by=[size, entity], position=out, group_totals=True)
+    return ranked.withColumn(out, F.col(out).cast("long")).withColumnRenamed(f"{out}_count", "_n")
 
 
 def _with_count(df: DataFrame, name: str = "_n") -> DataFrame:
@@ -84,7 +87,7 @@ def equal_count_cohorts(
     out: str = "quartile",
 ) -> DataFrame:
     """Labels each ranked entity by the equal-count bucket of its rank."""
-    with_n = _with_count(ranked)
+    with_n = ranked if "_n" in ranked.columns else _with_count(ranked)
     return with_n.select(entity, equal_count_label(rank, "_n", labels).alias(out))
 
 
@@ -93,17 +96,20 @@ def cumulative_share(
 ) -> DataFrame:
     """Running sum of sizes, smallest first and including the row, over the total.
 
-    Adds ``rank`` (the position in that order), ``cum_assets`` and
-    ``cum_share`` (doubles), and the exact decimals ``_cum_exact`` and
-    ``_total_exact`` used for bound comparisons.  Tied sizes are not merged.
+    Adds ``rank`` (the position in that order), ``_n`` (the number of
+    entities), ``cum_assets`` and ``cum_share`` (doubles), and the exact
+    decimals ``_cum_exact`` and ``_total_exact`` used for bound comparisons.
+    Tied sizes are not merged.
     """
     exact = df.withColumn("_size_exact", F.col(size).cast(EXACT_SIZE))
-    running = ordered_positions(exact, order_by=[size, entity], running_sums=["_size_exact"], position=rank)
-    total = exact.select(F.sum("_size_exact")).scalar()
+    running = ordered_positions(
+        exact, order_by=[size, entity], running_sums=["_size_exact"], position=rank, group_totals=True
+    )
     cum = F.col("_size_exact_running")
-    return running.withColumn("_total_exact", total).select(
+    return running.withColumnRenamed("_size_exact_total", "_total_exact").select(
         *df.columns,
         F.col(rank).cast("long").alias(rank),
+        F.col(f"{rank}_count").cast("long").alias("_n"),
         cum.cast("double").alias("cum_assets"),
         F.try_divide(cum.cast("double"), F.col("_total_exact").cast("double")).alias("cum_share"),
         cum.alias("_cum_exact"),

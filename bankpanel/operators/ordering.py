@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ def ordered_positions(
     running_sums: Sequence[str] = (),
     position: str = "position",
     slices: int | None = None,
+    group_totals: bool = False,
 ) -> DataFrame:
     """Adds ``position`` (1..n within each ``partition_by`` group in ``order_by`` order).
 
@@ -53,16 +55,30 @@ def ordered_positions(
     sum of that column over the row and all rows before it in the group (a ROWS
     frame: ties are not merged).  ``order_by`` should be a total order; rows
     that tie in it are interchangeable and get distinct positions.
+
+    With ``group_totals`` the group's row count is added as
+    ``<position>_count`` and each running-sum column's group total as
+    ``<name>_total``; both come from the per-slice table, so callers need no
+    second pass over the input.
     """
     checkpoint_dir(df.sparkSession)
     keys = [*partition_by, *order_by]
-    keyed = (
-        df.repartitionByRange(_slices(df, slices), *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # The range partitioner samples its input before the shuffle reads it;
+    # keeping the input until the checkpoint is written computes it once.
+    owned = not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    if owned:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keyed = (
+            df.repartitionByRange(_slices(df, slices), *keys)
+            .sortWithinPartitions(*keys)
+            .withColumn(_SLICE, F.spark_partition_id())
+            .withColumn(_SEQ, F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        if owned:
+            df.unpersist()
     group = list(partition_by)
     stats = keyed.groupBy(_SLICE, *group).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -70,18 +86,30 @@ def ordered_positions(
         *[F.sum(c).alias(f"_s_{c}") for c in running_sums],
     )
     before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    totals = []
+    if group_totals:
+        totals = [F.sum("_n").over(whole).alias(f"{position}_count")] + [
+            F.sum(f"_s_{c}").over(whole).alias(f"{c}_total") for c in running_sums
+        ]
     offsets = stats.select(
         _SLICE,
         *group,
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         *[F.sum(f"_s_{c}").over(before).alias(f"_b_{c}") for c in running_sums],
+        *totals,
     )
     if not group:
         # One row per slice: the size is bounded by the slice count.
         offsets = F.broadcast(offsets)
-    out = keyed.join(offsets, on=[_SLICE, *group], how="inner").withColumn(
-        position, F.col("_before") + (F.col(_SEQ) - F.col("_first")) + F.lit(1)
+    # Group keys match null-safely, so a NULL group is ordered like any other.
+    renamed = offsets.select(*[F.col(c).alias(f"_o_{c}") if c in group else F.col(c) for c in offsets.columns])
+    cond = [keyed[_SLICE] == renamed[_SLICE]] + [keyed[g].eqNullSafe(renamed[f"_o_{g}"]) for g in group]
+    out = (
+        keyed.join(renamed, on=cond, how="inner")
+        .drop(renamed[_SLICE], *[f"_o_{g}" for g in group])
+        .withColumn(position, F.col("_before") + (F.col(_SEQ) - F.col("_first")) + F.lit(1))
     )
     if running_sums:
         within = Window.partitionBy(_SLICE, *group).orderBy(_SEQ).rowsBetween(

@@ -3,8 +3,10 @@
 Exact quantiles are computed by ranking, not by buffering a group's values:
 ``F.percentile`` keeps every distinct value of a group in one task, and a
 group here (one dataset, or one report date) grows with the number of banks.
-Values are ranked with ``ordered_positions`` and the two ranks around
-``1 + p (n - 1)`` are picked by an equi-join with a small table of targets.
+Values are ranked with ``ordered_positions``, which also gives each group's
+size n, and the rows at the two ranks around ``1 + p (n - 1)`` are kept by a
+filter, so at most two rows per group and probability reach the final
+aggregation.
 """
 
 from __future__ import annotations
@@ -38,37 +40,29 @@ def exact_quantiles(
     names = list(names or [_prob_name(p) for p in probs])
     group = list(group)
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    ranked = ordered_positions(vals, order_by=["_v"], partition_by=group, position="_pos")
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(
-        *group,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_q"),
-                        (F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)).alias("_h"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*group, "_t._q", "_t._h")
-    ends = targets.select(
-        *group,
-        "_q",
-        (F.col("_h") - F.floor("_h")).alias("_frac"),
-        F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_k"),
-    ).dropDuplicates([*group, "_q", "_k"])
-    picked = ranked.join(
-        ends, on=[*[ranked[g].eqNullSafe(ends[g]) for g in group], ranked["_pos"] == ends["_k"]], how="inner"
-    ).select(*[ranked[g] for g in group], "_q", "_frac", "_k", "_v")
+    ranked = ordered_positions(vals, order_by=["_v"], partition_by=group, position="_pos", group_totals=True)
+    pos, n = F.col("_pos"), F.col("_pos_count")
+    heights = [F.lit(1.0) + F.lit(p) * (n - 1) for p in probs]
+    near = None
+    for h in heights:
+        hit = (pos == F.floor(h)) | (pos == F.ceil(h))
+        near = hit if near is None else near | hit
+    # Only the rows at the two ranks around each target survive the filter.
+    cells = F.array(*[F.struct(F.lit(i).alias("_q"), h.alias("_h")) for i, h in enumerate(heights)])
+    picked = (
+        ranked.where(near)
+        .select(*group, "_pos", "_v", F.explode(cells).alias("_t"))
+        .select(*group, "_pos", "_v", "_t._q", "_t._h")
+        .where((pos == F.floor("_h")) | (pos == F.ceil("_h")))
+    )
     per_q = picked.groupBy(*group, "_q").agg(
-        F.min_by("_v", "_k").alias("_lo"), F.max_by("_v", "_k").alias("_hi"), F.first("_frac").alias("_frac")
+        F.min_by("_v", "_pos").alias("_lo"),
+        F.max_by("_v", "_pos").alias("_hi"),
+        F.first(F.col("_h") - F.floor("_h")).alias("_frac"),
     )
     per_q = per_q.withColumn("_val", F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
     wide = per_q.groupBy(*group).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_val"))).alias(n) for i, n in enumerate(names)]
+        *[F.max(F.when(F.col("_q") == i, F.col("_val"))).alias(name) for i, name in enumerate(names)]
     )
     return wide
 

@@ -137,13 +137,17 @@ def initial_bank_assets(panel: DataFrame) -> DataFrame:
 
 def initial_asset_rank(panel: DataFrame) -> DataFrame:
     """Banks ranked 1..n by initial assets, ties by rssdid as text."""
+    return _ranked_banks(panel).select("rssdid", "initial_assets", "rank")
+
+
+def _ranked_banks(panel: DataFrame) -> DataFrame:
     banks = initial_bank_assets(panel).select("rssdid", "initial_assets")
     return global_rank(banks, "initial_assets", "rssdid", "rank")
 
 
 def count_cohorts(panel: DataFrame) -> DataFrame:
     """Equal-count size quartile of every bank: ``rssdid, quartile``."""
-    return equal_count_cohorts(initial_asset_rank(panel), "rssdid", "rank", EQUAL_COUNT_LABELS)
+    return equal_count_cohorts(_ranked_banks(panel), "rssdid", "rank", EQUAL_COUNT_LABELS)
 
 
 def asset_shares(panel: DataFrame) -> DataFrame:
@@ -164,8 +168,7 @@ def bank_cohorts(panel: DataFrame) -> DataFrame:
     needs no second sort.
     """
     shares = asset_shares(panel)
-    n = initial_bank_assets(panel).select(F.count(F.lit(1))).scalar()
-    return shares.withColumn("_n", n).select(
+    return shares.select(
         "rssdid",
         equal_count_label("rank", "_n", EQUAL_COUNT_LABELS).alias("ew_quartile"),
         value_share_label(VALUE_SHARE_LABELS).alias("vw_quartile"),

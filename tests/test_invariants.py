@@ -10,6 +10,7 @@ from bankpanel.operators.stats import exact_quantiles
 from bankpanel.plans import datasets as ds
 from bankpanel.plans import jobs, profile
 from bankpanel.sources import read_series, read_staged_panel, table_path
+from tests.compare import assert_same_collected
 from tests.conftest import data_dir
 
 
@@ -83,7 +84,8 @@ def test_histogram_counts_sum_to_values(spark):
 def test_results_ignore_input_partitioning(spark, odd_panel):
     a = ds.leverage_by_count_quartile(odd_panel)
     b = ds.leverage_by_count_quartile(odd_panel.repartition(7, "date").sortWithinPartitions(F.rand(3)))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Same rows and labels; means may differ in the last bits with the order values are added in.
+    assert_same_collected(a, b)
 
 
 def test_exact_quantiles_match_sorting(spark):
