@@ -99,9 +99,12 @@ def bank_liquidity(panel: DataFrame) -> DataFrame:
     return sort_series(to_series(kept, "rssdid", "date", "y"))
 
 
-def holding_liquidity_candidates(panel: DataFrame) -> DataFrame:
-    """Holding liquidity rows before constant series are removed: ``bhcid, date, y``."""
-    sums = holding_totals(panel, ("cash", "assets"))
+def holding_liquidity_candidates(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Holding liquidity rows before constant series are removed: ``bhcid, date, y``.
+
+    ``sums`` may pass holding totals already built from ``panel``.
+    """
+    sums = sums if sums is not None else holding_totals(panel, ("cash", "assets"))
     valid = with_ratio(sums.where(liquidity_guard()), "cash", "assets", "y")
     kept = drop_non_finite(drop_placeholder(valid, "bhcid", PLACEHOLDER_PARENT), "y")
     return kept.select("bhcid", "date", "y")
