@@ -21,11 +21,16 @@ def write_committed(
     name: str,
     run_id: str | None = None,
     partition_by: list[str] | None = None,
+    data_path: str | None = None,
 ) -> str:
-    """Writes ``df`` as the next version of output ``name`` and commits it."""
+    """Writes ``df`` as the next version of output ``name`` and commits it.
+
+    ``data_path`` places the data elsewhere than ``<root>/<name>/runs/<run_id>``
+    (for example as one partition of a shared table); it must be new.
+    """
     run_id = run_id or new_run_id()
     base = f"{root.rstrip('/')}/{name}"
-    data_path = f"{base}/runs/{run_id}"
+    data_path = data_path or f"{base}/runs/{run_id}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

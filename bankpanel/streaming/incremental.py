@@ -9,7 +9,9 @@ whole-history constancy, cohorts) use ``foreachBatch``:
 
 1. The micro-batch is committed once to an *arrived* store
    (``<state>/arrived``), keyed by the batch id, so a replayed batch after a
-   restart is recognised and not added twice.
+   restart is recognised and not added twice.  The store is one table
+   partitioned by batch, run and report day, so jobs keyed by date reread only
+   the days a batch touches.
 2. The keys the batch touches (a holding company and date, a date, a bank, or
    everything for cohorts) are recomputed from all arrived rows with the same
    batch operators the published datasets use, so the result always equals
@@ -37,6 +39,7 @@ from bankpanel.plans import datasets as ds
 from bankpanel.plans import ingest
 from bankpanel.plans.profile import panel_cross_section
 from bankpanel.sources.parquet import FILING_SCHEMA, PANEL_SCHEMA, _to_calendar_day
+from bankpanel.session import new_run_id
 from bankpanel.sources.store import latest_commit, read_committed, write_committed
 
 # Staged panel files as stored: the report date is a timestamp without time zone.
@@ -124,35 +127,75 @@ class KeyedRefresh:
     compute: Callable[[DataFrame], DataFrame]
     input_keys: Sequence[str]
     output_keys: Sequence[str]
+    by_date: bool = False
+
+
+# The arrived store is one table partitioned by batch, run and report day:
+# readers keep committed runs only, and a job keyed by date rereads only the
+# days a batch touches.
+_BATCH, _RUN, _DAY = "_batch", "_run", "_day"
+ARRIVED_SCHEMA = T.StructType(
+    [
+        *STAGED_FILE_SCHEMA.fields,
+        T.StructField(_BATCH, T.LongType()),
+        T.StructField(_RUN, T.StringType()),
+        T.StructField(_DAY, T.StringType()),
+    ]
+)
+
+
+def _day_of(c: str) -> F.Column:
+    return F.date_format(F.col(c), "yyyyMMdd")
 
 
 def _commit_arrival(batch: DataFrame, paths: StreamPaths, batch_id: int) -> None:
     name = f"arrived-{batch_id:012d}"
     if latest_commit(batch.sparkSession, paths.state, name) is None:
-        write_committed(batch, paths.state, name)
+        run = new_run_id()
+        data = f"{paths.state}/arrived/{_BATCH}={batch_id}/{_RUN}={run}"
+        rows = batch.withColumn(_DAY, _day_of("date"))
+        write_committed(rows, paths.state, name, run_id=run, partition_by=[_DAY], data_path=data)
 
 
-def _arrived(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
+def _committed_runs(spark: SparkSession, paths: StreamPaths, upto: int) -> list[str]:
+    """The one committed run of every batch up to ``upto`` (one entry per micro-batch)."""
     commits = (
         spark.read.schema("run_id string, path string")
         .json(f"{paths.state}/arrived-*/commits/*")
-        .withColumn("_batch", F.regexp_extract(F.col("path"), r"arrived-(\d+)/runs", 1).cast("long"))
-        .where(F.col("_batch") <= upto)
+        .withColumn(_BATCH, F.regexp_extract(F.col("path"), rf"{_BATCH}=(\d+)/", 1).cast("long"))
+        .where(F.col(_BATCH) <= upto)
     )
-    # One committed copy per batch; the list has one row per micro-batch.
-    chosen = [r["path"] for r in commits.groupBy("_batch").agg(F.min("path").alias("path")).collect()]
-    return spark.read.schema(STAGED_FILE_SCHEMA).parquet(*chosen)
+    return [r["run"] for r in commits.groupBy(_BATCH).agg(F.min("run_id").alias("run")).collect()]
+
+
+def _arrived(
+    spark: SparkSession, paths: StreamPaths, runs: list[str], days: list[str] | None = None
+) -> DataFrame:
+    """Committed arrived rows of ``runs`` (and ``days``), read with partition pruning."""
+    rows = spark.read.schema(ARRIVED_SCHEMA).parquet(f"{paths.state}/arrived").where(F.col(_RUN).isin(runs))
+    if days is not None:
+        rows = rows.where(F.col(_DAY).isin(days))
+    return rows
+
+
+def _panel_rows(rows: DataFrame) -> DataFrame:
+    return _to_calendar_day(rows.drop(_BATCH, _RUN, _DAY), "date")
 
 
 def _refresh(spark: SparkSession, paths: StreamPaths, batch_id: int, spec: KeyedRefresh) -> None:
-    arrived = _to_calendar_day(_arrived(spark, paths, batch_id), "date")
     previous_path = latest_commit(spark, paths.root, f"{paths.name}/output")
+    runs = _committed_runs(spark, paths, batch_id)
     if not spec.input_keys or previous_path is None:
-        fresh = spec.compute(arrived)
+        fresh = spec.compute(_panel_rows(_arrived(spark, paths, runs)))
     else:
-        batch_rows = _to_calendar_day(
-            spark.read.parquet(latest_commit(spark, paths.state, f"arrived-{batch_id:012d}")), "date"
-        )
+        this_run = latest_commit(spark, paths.state, f"arrived-{batch_id:012d}").rstrip("/").rsplit("=", 1)[1]
+        raw_batch = _arrived(spark, paths, [this_run])
+        days = None
+        if spec.by_date:
+            # One entry per report day in the batch: bounded by the calendar.
+            days = [r[0] for r in raw_batch.where(F.col(_DAY).isNotNull()).select(_DAY).distinct().collect()]
+        arrived = _panel_rows(_arrived(spark, paths, runs, days))
+        batch_rows = _panel_rows(raw_batch)
         touched = batch_rows.where(
             F.lit(True) if not spec.input_keys else F.expr(" AND ".join(f"{k} IS NOT NULL" for k in spec.input_keys))
         ).select(*spec.input_keys).distinct()
@@ -202,9 +245,11 @@ def _holding_totals(panel: DataFrame) -> DataFrame:
     return consolidate(panel, "bhcid", "date", ("assets", "equity", "cash"), entity="rssdid")
 
 
-HOLDING_TOTALS = KeyedRefresh(_holding_totals, ("bhcid", "date"), ("bhcid", "date"))
-HOLDING_LEVERAGE = KeyedRefresh(ds.holding_leverage, ("bhcid", "date"), ("unique_id", "ds"))
-CROSS_SECTION = KeyedRefresh(lambda p: panel_cross_section(ds.bank_leverage(p)), ("date",), ("ds",))
+HOLDING_TOTALS = KeyedRefresh(_holding_totals, ("bhcid", "date"), ("bhcid", "date"), by_date=True)
+HOLDING_LEVERAGE = KeyedRefresh(ds.holding_leverage, ("bhcid", "date"), ("unique_id", "ds"), by_date=True)
+CROSS_SECTION = KeyedRefresh(
+    lambda p: panel_cross_section(ds.bank_leverage(p)), ("date",), ("ds",), by_date=True
+)
 BANK_LIQUIDITY = KeyedRefresh(ds.bank_liquidity, ("rssdid",), ("unique_id",))
 HOLDING_LIQUIDITY = KeyedRefresh(ds.holding_liquidity, ("bhcid",), ("unique_id",))
 COUNT_QUARTILE = KeyedRefresh(ds.leverage_by_count_quartile, (), ())
