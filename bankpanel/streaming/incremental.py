@@ -158,14 +158,18 @@ def _commit_arrival(batch: DataFrame, paths: StreamPaths, batch_id: int) -> None
 
 
 def _committed_runs(spark: SparkSession, paths: StreamPaths, upto: int) -> list[str]:
-    """The one committed run of every batch up to ``upto`` (one entry per micro-batch)."""
+    """The committed run of every batch up to ``upto`` (one entry per micro-batch).
+
+    A batch has one commit; should it ever have two, the newest is taken, as
+    ``latest_commit`` does.
+    """
     commits = (
         spark.read.schema("run_id string, path string")
         .json(f"{paths.state}/arrived-*/commits/*")
         .withColumn(_BATCH, F.regexp_extract(F.col("path"), rf"{_BATCH}=(\d+)/", 1).cast("long"))
         .where(F.col(_BATCH) <= upto)
     )
-    return [r["run"] for r in commits.groupBy(_BATCH).agg(F.min("run_id").alias("run")).collect()]
+    return [r["run"] for r in commits.groupBy(_BATCH).agg(F.max("run_id").alias("run")).collect()]
 
 
 def _arrived(
