@@ -153,3 +153,22 @@ def test_chart_labels(spark):
     rows = ds.quartile_chart_data(df).collect()
     assert [(r["quartile"], r["sort_order"]) for r in rows] == [("Q4 (Largest Banks)", 3)]
     assert df.select(ds.chart_label(F.lit("Q2_ew"))).first()[0] == "Q2"
+
+
+def test_ordered_positions_number_null_groups_and_give_totals(spark):
+    from bankpanel.operators.ordering import ordered_positions
+
+    # Made-up values: group "a", a NULL group, and a tie on the value within "a".
+    rows = [("a", 3.0, "x"), ("a", 1.0, "y"), ("a", 1.0, "z"), (None, 5.0, "u"), (None, 2.0, "v")]
+    df = spark.createDataFrame(rows, "g string, v double, k string")
+    out = ordered_positions(
+        df, order_by=["v", "k"], partition_by=["g"], running_sums=["v"], position="pos", slices=3, group_totals=True
+    ).collect()
+    got = {(r["g"], r["k"]): (r["pos"], r["v_running"], r["pos_count"], r["v_total"]) for r in out}
+    assert got == {
+        ("a", "y"): (1, 1.0, 3, 5.0),
+        ("a", "z"): (2, 2.0, 3, 5.0),
+        ("a", "x"): (3, 5.0, 3, 5.0),
+        (None, "v"): (1, 2.0, 2, 7.0),
+        (None, "u"): (2, 7.0, 2, 7.0),
+    }
