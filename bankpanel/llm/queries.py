@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpanel.llm.decontaminate import find_contamination
+from bankpanel.llm.quality import fit_quality, score_quality
 from bankpanel.llm.simhash import near_duplicates
+from bankpanel.llm.toxicity import fit_toxicity, score_toxicity
 from bankpanel.llm.url_rules import judge_urls
 from bankpanel.sources.parquet import table_path
 
@@ -19,6 +21,16 @@ URL_RULES = (
 )
 
 
+# Documents are rejected below the first score and count as toxic from the second on.
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.7
+
+
+def _held_out(id_col: str = "doc_id"):
+    """Whether a document is kept from training, to measure the models on."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -41,3 +53,21 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, from a model trained on labelled documents that are not held out."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = fit_quality(documents, labels.where(~_held_out()))
+    return score_quality(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity and its worst sentence, trained like ``quality_scores``."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = fit_toxicity(documents, labels.where(~_held_out()))
+    return score_toxicity(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "sentence"
+    )
