@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankpanel.llm.bit_sliced import top_k
 from bankpanel.llm.decontaminate import find_contamination
 from bankpanel.llm.quality import fit_quality, score_quality
 from bankpanel.llm.simhash import near_duplicates
@@ -71,3 +72,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "sentence"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by quantised inner product."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)

@@ -72,7 +72,7 @@ class ToxicityModel:
         """Probability that some sentence is toxic, and the sentence that is most so."""
         found = self.sentences(text)
         clean = -sum(np.logaddexp(0, odds) for odds, _ in found)
-        return float(-np.expm1(clean)), max(found, default=(0, None), key=lambda f: f[0])[1]
+        return float(1 - np.exp(clean)), max(found, default=(0, None), key=lambda f: f[0])[1]
 
 
 def train_toxicity(texts: Iterable[tuple[str, int]], penalty: float = 0.02, rounds: int = 300) -> ToxicityModel:
