@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankpanel.llm.bit_sliced import top_k
 from bankpanel.llm.decontaminate import find_contamination
+from bankpanel.llm.packing import pack_documents
 from bankpanel.llm.quality import fit_quality, score_quality
 from bankpanel.llm.simhash import near_duplicates
 from bankpanel.llm.toxicity import fit_toxicity, score_toxicity
@@ -78,3 +79,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by quantised inner product."""
     vectors = _table(spark, tables_dir, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences of 4096 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"), capacity=4096)
