@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bankpanel.llm.bit_sliced import top_k
 from bankpanel.llm.decontaminate import find_contamination
+from bankpanel.llm.main_text import extract_main_text
 from bankpanel.llm.packing import pack_documents
+from bankpanel.llm.passage_dedup import remove_shared_passages
 from bankpanel.llm.quality import fit_quality, score_quality
 from bankpanel.llm.simhash import near_duplicates
 from bankpanel.llm.toxicity import fit_toxicity, score_toxicity
@@ -84,3 +86,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in training sequences of 4096 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), capacity=4096)
+
+
+def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages of earlier ones."""
+    found = remove_shared_passages(_table(spark, tables_dir, "documents"), passage=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
