@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankpanel.llm.shared_contexts import anchor_groups, covered, shared_contexts, spans_by_document
+from bankpanel.llm.shared_contexts import covered, packed_spans, shared_contexts, spans_by_document, surrounding_groups
 from bankpanel.llm.suffix_order import suffix_order
 from bankpanel.llm.winnowing import mixed, slide
 
@@ -69,33 +69,33 @@ def reach_shared(rows: list[tuple[int, bytes, int]], passage: int) -> list[tuple
     A row is (bytes before the anchor, text, document).  The result is (bytes before the
     anchor, bytes from it on), or None where no ``passage`` with the anchor is shared.
     """
-    # Rows are laid over each other at the anchor.  Places where all agree are one symbol;
-    # outward of a place where no two agree, nothing can be shared any more.
-    low, high = min(-b for b, _, _ in rows), max(len(t) - b for b, t, _ in rows)
-    if all(b == -low and len(t) == high - low for b, t, _ in rows):
+    # Rows are laid over each other at the anchor.  Outward from it, only those columns
+    # tell rows apart that split some who agreed so far; what lies between is one symbol.
+    low, high = max(b for b, _, _ in rows), max(len(t) - b for b, t, _ in rows)
+    if all(b == low and len(t) == low + high for b, t, _ in rows):
         columns = list(zip(*(t for _, t, _ in rows)))
     else:
-        columns = list(zip(*([*range(-1 - 400 * (k + 1), -1 - 400 * (k + 1) - (-low - b), -1), *t, *range(-200 - 400 * (k + 1), -200 - 400 * (k + 1) - (high + b - len(t)), -1)] for k, (b, t, _) in enumerate(rows))))
-    kinds = [len(set(c)) for c in columns]
-    first, end = -low, -low + 1
-    while first > 0 and kinds[first] < len(rows):
-        first -= 1
-    while end < len(columns) and kinds[end - 1] < len(rows):
-        end += 1
-    codes: dict[tuple[int, int], int] = {}
-    symbols, starts = [], []
-    for c in range(first, end):
-        if kinds[c] > 1:
-            symbols.append([codes.setdefault((c, v), len(codes)) for v in columns[c]])
-            starts.append(c)
-        elif not starts or kinds[c - 1] > 1 or c == first:
-            symbols.append([codes.setdefault((c, -1), len(codes))] * len(rows))
-            starts.append(c)
+        # Beyond the end of a document, a row differs from all others.
+        columns = list(zip(*([-1 - k] * (low - b) + [*t] + [-1 - k] * (high + b - len(t)) for k, (b, t, _) in enumerate(rows))))
+    left, first = _telling(columns, range(low - 1, -1, -1), len(rows))
+    right, end = _telling(columns, range(low, len(columns)), len(rows))
+    symbols, starts, codes, at = [], [], 0, first
+    for column in [*reversed(left), *right, end]:
+        if column > at:
+            symbols.append([codes] * len(rows))
+            starts.append(at)
+            codes += 1
+        if column < end:
+            values = {v: codes + i for i, v in enumerate(dict.fromkeys(columns[column]))}
+            codes += len(values)
+            symbols.append([values[v] for v in columns[column]])
+            starts.append(column)
+        at = column + 1
     starts.append(end)
     wide, text = len(symbols) + 1, []
     for k, row in enumerate(zip(*symbols)):
         text += row
-        text.append(len(codes) + k)
+        text.append(codes + k)
     order = suffix_order(text)
 
     # Symbols shared with the suffix before in the order.
@@ -121,8 +121,8 @@ def reach_shared(rows: list[tuple[int, bytes, int]], passage: int) -> list[tuple
             document, shared = rows[row][2], common[r + shift]
             while stack and stack[-1][0] >= document:
                 shared = min(shared, stack.pop()[1])
-            if stack and shared and starts[column] <= -low:
-                a, b = -low - starts[column], starts[column + shared] + low
+            if stack and shared and starts[column] <= low:
+                a, b = low - starts[column], starts[column + shared] - low
                 if a + b >= passage and b > 0:
                     before, after = found[row] or (0, 0)
                     found[row] = max(a, before), max(b, after)
@@ -130,38 +130,46 @@ def reach_shared(rows: list[tuple[int, bytes, int]], passage: int) -> list[tuple
     return found
 
 
+def _telling(columns: list[tuple], outward: range, rows: int) -> tuple[list[int], int]:
+    """Columns that split rows which agree up to them, and the edge of what can be shared."""
+    found, classes, count = [], [0] * rows, 1
+    for c in outward:
+        if len(set(columns[c])) > 1:
+            split = list(zip(classes, columns[c]))
+            kinds = {k: i for i, k in enumerate(dict.fromkeys(split))}
+            if len(kinds) > count:
+                found.append(c)
+                classes, count = [kinds[k] for k in split], len(kinds)
+                if count == rows:
+                    return found, c if outward.step < 0 else c + 1
+    return found, 0 if outward.step < 0 else len(columns)
+
+
 def _spans(passage: int):
-    """(id, first, end) of what each group's places share with smaller documents."""
+    """What each range's places share with smaller documents."""
 
     def run(batches):
-        ids, firsts, ends = [], [], []
-        for group in anchor_groups(batches):
-            documents = [int(places["id"].min()) for _, _, places in group]
-            if len(group) > 1 and len(set(documents)) > 1:
-                reached = reach_shared([(b, t, d) for (b, t, _), d in zip(group, documents)], passage)
-            else:
-                reached = [None] * len(group)
-            for (before, text, places), document, reach in zip(group, documents, reached):
-                later = places["id"] > document
-                # All of a surrounding is in its smallest document already.
-                for some, span in ((places[later], (before, len(text) - before)), (places[~later], reach)):
-                    if span and len(some):
-                        ids.append(some["id"])
-                        firsts.append(some["at"] - span[0])
-                        ends.append(some["at"] + span[1])
-            if len(ids) > 5000:
-                yield _batch(ids, firsts, ends)
-                ids, firsts, ends = [], [], []
-        if ids:
-            yield _batch(ids, firsts, ends)
+        for found in surrounding_groups(batches):
+            smallest = np.minimum.reduceat(found.ids, found.places)
+            # All of a surrounding is in its smallest document already.
+            before, after = found.before.copy(), found.length - found.before
+            later = found.ids > smallest[found.kind]
+            yield packed_spans(found.ids[later], (found.ats - before[found.kind])[later], (found.ats + after[found.kind])[later])
+            # There, it may share a part with smaller documents yet.
+            before[:], after[:] = 0, 0
+            for start, end in zip(found.anchors[:-1].tolist(), found.anchors[1:].tolist()):
+                documents = smallest[start:end].tolist()
+                if end - start > 1 and len(set(documents)) > 1:
+                    rows = [(int(found.before[k]), found.context(k), d) for k, d in enumerate(documents, start)]
+                    for k, reach in enumerate(reach_shared(rows, passage), start):
+                        if reach:
+                            before[k], after[k] = reach
+            some = ~later & (after[found.kind] > 0)
+            yield packed_spans(found.ids[some], (found.ats - before[found.kind])[some], (found.ats + after[found.kind])[some])
 
     return run
 
 
-def _batch(*columns):
-    return pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in columns], ["id", "first", "end"])
-
-
 def remove_shared_passages(
     documents: DataFrame, passage: int = 50, gram: int = 24, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -186,7 +194,7 @@ def remove_shared_passages(
             yield p - start, text[start : p + gram + around]
 
     contexts = shared_contexts(read, byte_anchors(passage, gram), surroundings)
-    spans = spans_by_document(contexts.mapInArrow(_spans(passage), "id long, first long, end long"))
+    spans = spans_by_document(contexts.mapInArrow(_spans(passage), "id long, span long"))
 
     def run(batches):
         for batch in batches:

@@ -11,6 +11,7 @@ from bankpanel.llm.main_text import extract_main_text
 from bankpanel.llm.packing import pack_documents
 from bankpanel.llm.passage_dedup import remove_shared_passages
 from bankpanel.llm.quality import fit_quality, score_quality
+from bankpanel.llm.repeat_dedup import remove_repeated_passages
 from bankpanel.llm.simhash import near_duplicates
 from bankpanel.llm.toxicity import fit_toxicity, score_toxicity
 from bankpanel.llm.url_rules import judge_urls
@@ -97,3 +98,9 @@ def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def deduplicated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur anywhere else."""
+    found = remove_repeated_passages(_table(spark, tables_dir, "documents"), passage=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

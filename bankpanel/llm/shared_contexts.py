@@ -14,17 +14,19 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Documents per range of hashes: a range's hashes are compared in one go.
-_DOCUMENTS_PER_RANGE = 2000
+# Documents per range of hashes: what falls into a range is compared in one go.
+_DOCUMENTS_PER_RANGE = 8000
+_FEWEST_RANGES = 32
 _REPEAT, _SHARED = 1 << 31, 1 << 30
 
 # (texts) -> anchors per text, positions, hashes; the same for a text in any company.
 Anchors = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]]
-PLACE = np.dtype([("id", "<i8"), ("at", "<i4")])
 
 
 def _sift_out(anchors: Anchors, ranges: int):
@@ -39,11 +41,12 @@ def _sift_out(anchors: Anchors, ranges: int):
             sent = np.zeros(len(hashes), bool)
             sent[first] = True
             rows = _by_range(codes[sent])
-            kept = hashes[sent]
+            # Half the hash will do beside the range: this only sifts.
+            kept = (hashes[sent] >> np.uint64(32)).astype(np.uint32)
             keys, data = [int(r) for r, _ in rows], [kept[at].tobytes() for _, at in rows]
             codes |= np.where(sent, 0, _REPEAT).astype(np.uint32) | np.where(times[inverse] > 1, _SHARED, 0).astype(np.uint32)
             keys.append(-1 - chunk)
-            data.append(np.int64(batch.num_rows).tobytes() + batch["id"].to_numpy().tobytes() + counts.astype("<i4").tobytes() + codes.tobytes())
+            data.append(np.int64(batch.num_rows).tobytes() + batch["id"].to_numpy().tobytes() + counts.astype("<i4").tobytes() + codes.view(np.uint8).reshape(-1, 4).T.tobytes())
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array([chunk] * len(keys), pa.int64()), pa.array(data, pa.binary())], ["key", "chunk", "data"])
 
     return run
@@ -66,7 +69,7 @@ def _mark_repeated(batches):
     for key, rows in groupby(_rows(batches), key=lambda r: r[0]):
         rows = list(rows)
         if key >= 0:
-            hashes = [np.frombuffer(r[2], np.uint64) for r in rows]
+            hashes = [np.frombuffer(r[2], np.uint32) for r in rows]
             _, inverse, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
             bits = np.split(times[inverse] > 1, np.cumsum([len(h) for h in hashes])[:-1])
             rows = [(key, r[1], np.packbits(b).tobytes()) for r, b in zip(rows, bits)]
@@ -80,7 +83,7 @@ def _by_document(batches):
         data = rows.pop(min(rows))
         n = int(np.frombuffer(data, np.int64, 1)[0])
         ids, counts = np.frombuffer(data, np.int64, n, 8), np.frombuffer(data, "<i4", n, 8 + 8 * n)
-        codes = np.frombuffer(data, np.uint32, -1, 8 + 12 * n)
+        codes = np.frombuffer(data, np.uint8, -1, 8 + 12 * n).reshape(4, -1).T.copy().view(np.uint32).ravel()
         shared, sent = codes & _SHARED != 0, np.flatnonzero(codes & _REPEAT == 0)
         for key, at in _by_range(codes[sent] & (_SHARED - 1)):
             shared[sent[at]] |= np.unpackbits(np.frombuffer(rows[int(key)], np.uint8), count=len(at)) != 0
@@ -91,13 +94,13 @@ def _by_document(batches):
 
 
 def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callable[[bytes, np.ndarray], Iterable[tuple[int, bytes]]]) -> DataFrame:
-    """Rows (anchor, before, context, places), sorted so that those of an anchor follow each other.
+    """Packed surroundings of the anchors that occur more than once; read them with ``surrounding_groups``.
 
     ``documents`` has a long id and a binary text without nulls.  ``surroundings`` gives,
-    for a text and anchor positions, the context of each and how much of it lies before the
-    anchor.  ``places`` packs the documents and positions (``PLACE``) of one context.
+    for a text and anchor positions, how much of each surrounding lies before the anchor,
+    and the surrounding itself.
     """
-    ranges = max(16, documents.count() // _DOCUMENTS_PER_RANGE)
+    ranges = max(_FEWEST_RANGES, documents.count() // _DOCUMENTS_PER_RANGE)
     packed = documents.mapInArrow(_sift_out(anchors, ranges), "key long, chunk long, data binary")
     marked = packed.repartition("key").sortWithinPartitions("key").mapInArrow(_mark_repeated, "key long, chunk long, data binary")
     bits = marked.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_by_document, "id long, bits binary").groupBy("id").agg(F.max("bits").alias("bits"))
@@ -118,36 +121,81 @@ def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callab
                 fits = len(mask) == -(-count // 8)
                 chosen = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8), count=count)) if fits else np.arange(count)
                 places = positions[start:end][chosen]
-                for h, p, context in zip(hashes[start:end][chosen].view(np.int64).tolist(), places.tolist(), surroundings(text, places)):
+                for h, p, context in zip(hashes[start:end][chosen].tolist(), places.tolist(), surroundings(text, places)):
                     found.setdefault((h, *context), []).append((name, p))
-            keys = list(found)
-            yield pa.record_batch([
-                *(pa.array([k[c] for k in keys], t) for c, t in enumerate((pa.int64(), pa.int32(), pa.binary()))),
-                pa.array([np.array(v, PLACE).tobytes() for v in found.values()], pa.binary()),
-            ], ["anchor", "before", "context", "places"])
+            keys, values = list(found), list(found.values())
+            table = pa.table({
+                "anchor": pa.array([k[0] for k in keys], pa.uint64()), "before": pa.array([k[1] for k in keys], pa.int32()),
+                "context": pa.array([k[2] for k in keys], pa.binary()),
+                "ids": pa.array([[p[0] for p in v] for v in values], pa.list_(pa.int64())),
+                "ats": pa.array([[p[1] for p in v] for v in values], pa.list_(pa.int32())),
+            })
+            parts = _by_range((table["anchor"].to_numpy() % np.uint64(ranges)).astype(np.uint32))
+            yield pa.record_batch([pa.array([int(r) for r, _ in parts], pa.int32()), pa.array([_packed(table.take(pa.array(at))) for _, at in parts], pa.binary())], ["range", "data"])
 
     joined = documents.join(bits, "id", "left").select("id", "text", "bits")
-    contexts = joined.mapInArrow(run, "anchor long, before int, context binary, places binary")
-    return contexts.repartition("anchor").sortWithinPartitions("anchor")
+    return joined.mapInArrow(run, "range int, data binary").repartition("range").sortWithinPartitions("range")
 
 
-def anchor_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes, np.ndarray]]]:
-    """(before, context, places) of each distinct surrounding, for one anchor after the other."""
+def _packed(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return out.getvalue().to_pybytes()
+
+
+class Surroundings:
+    """The distinct surroundings of a range's anchors, and the places where they stand.
+
+    Surroundings are numbered so that those of one anchor follow each other.
+    """
+
+    def __init__(self, table: pa.Table):
+        before, self._contexts = table["before"].to_numpy(), table["context"].combine_chunks()
+        anchor = table["anchor"].to_numpy()
+        marks = np.fromiter(map(xxhash.xxh3_64_intdigest, self._contexts.to_pylist()), np.uint64, len(table)) + before.astype(np.uint64)
+        order = np.lexsort((marks, anchor))
+        new_anchor = np.concatenate([[True], np.diff(anchor[order]) != 0])
+        new = new_anchor | np.concatenate([[True], np.diff(marks[order]) != 0])
+        self._row = order[new]
+        self.before = before[self._row]
+        self.length = pc.binary_length(self._contexts).to_numpy()[self._row]
+        # Where the surroundings of each anchor begin, and the end.
+        self.anchors = np.append(np.flatnonzero(new_anchor[new]), len(self._row))
+        number = np.empty(len(table), np.int64)
+        number[order] = np.cumsum(new) - 1
+        ids = table["ids"].combine_chunks()
+        self.kind = np.repeat(number, np.diff(ids.offsets.to_numpy()))
+        by_kind = np.argsort(self.kind, kind="stable")
+        self.kind = self.kind[by_kind]
+        self.ids, self.ats = ids.values.to_numpy()[by_kind], table["ats"].combine_chunks().values.to_numpy()[by_kind]
+        self.places = np.searchsorted(self.kind, np.arange(len(self._row)))
+
+    def context(self, kind: int) -> bytes:
+        return self._contexts[int(self._row[kind])].as_py()
+
+
+def surrounding_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[Surroundings]:
+    """The surroundings of one range after the other."""
     for _, rows in groupby(_rows(batches), key=lambda r: r[0]):
-        found: dict[tuple[int, bytes], list[bytes]] = {}
-        for _, before, context, places in rows:
-            found.setdefault((before, context), []).append(places)
-        yield [(*k, np.frombuffer(b"".join(v), PLACE)) for k, v in found.items()]
+        tables = [pa.ipc.open_stream(data).read_all() for _, data in rows]
+        yield Surroundings(pa.concat_tables(tables))
 
 
 def spans_by_document(spans: DataFrame) -> DataFrame:
-    """(id, spans) from rows (id, first, end); each span is packed as first * 2^32 + end."""
-    return spans.groupBy("id").agg(F.collect_list(F.shiftleft("first", 32) + F.col("end")).alias("spans"))
+    """(id, spans) from rows (id, span); a span is packed as first * 2^32 + end."""
+    return spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
+
+
+def packed_spans(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Rows (id, span) for ``spans_by_document``."""
+    return pa.record_batch([pa.array(ids.astype(np.int64)), pa.array(first.astype(np.int64) << 32 | end)], ["id", "span"])
 
 
 def covered(spans: np.ndarray | None, length: int) -> np.ndarray:
     """Which of ``length`` places the packed spans cover."""
     if spans is None or not len(spans):
         return np.zeros(length, bool)
-    change = np.bincount(np.minimum(spans >> 32, length), minlength=length + 1) - np.bincount(np.minimum(spans & 0xFFFFFFFF, length), minlength=length + 1)
+    first, end = np.minimum(spans >> 32, length), np.minimum(spans & 0xFFFFFFFF, length)
+    change = np.bincount(first, minlength=length + 1) - np.bincount(end, minlength=length + 1)
     return np.cumsum(change[:length]) > 0

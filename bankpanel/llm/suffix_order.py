@@ -9,8 +9,6 @@ places the suffixes that point back from it at the front of their groups.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-
 
 def suffix_order(text: list[int]) -> list[int]:
     """Start positions of the suffixes of ``text`` in ascending order.
@@ -32,18 +30,18 @@ def suffix_order(text: list[int]) -> list[int]:
     back, end = list(range(-1, size - 1)), size
     while end > 1:
         start = group[members[end - 1]]
-        growing: Counter[int] = Counter()
+        growing: dict[int, int] = {}
         for i in members[start:end]:
             p = back[i]
             while p >= 0 and group[p] >= start:
                 p = back[p]
             back[i] = p
             if p >= 0:
-                growing[p] += 1
+                growing[p] = growing.get(p, 0) + 1
         # Those that take in more copies of the group's prefix end up higher.
-        moves = defaultdict(list)
+        moves: dict[tuple[int, int], list[int]] = {}
         for p, copies in growing.items():
-            moves[-copies, group[p]].append(p)
+            moves.setdefault((-copies, group[p]), []).append(p)
         for (_, old), moved in sorted(moves.items()) if len(moves) > 1 else moves.items():
             left = length[old] - len(moved)
             if left:
