@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankpanel.llm.shared_contexts import covered, packed_spans, shared_contexts, spans_by_document, surrounding_groups
 from bankpanel.llm.suffix_order import suffix_order
@@ -171,20 +172,23 @@ def _spans(passage: int):
 
 
 def remove_shared_passages(
-    documents: DataFrame, passage: int = 50, gram: int = 24, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, passage: int = 50, gram: int = 24, id_col: str = "doc_id", text_col: str = "text",
+    whole_characters: bool = False, carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each document without the bytes that any ``passage`` bytes shared with a smaller id cover.
 
     Texts are UTF-8 bytes; null counts as empty.  Passages are judged on the texts as given
     and may overlap.  Ids are whole numbers; a null one counts as larger than all others.
     Rows that share an id do not remove from each other, and should share their text: what
-    is found in one version is removed from all.  Returns ``id_col``, n_bytes, n_removed,
-    n_spans (runs of removed bytes) and kept (the other bytes, joined).
+    is found in one version is removed from all.  With ``whole_characters`` the rest of a
+    character that a passage cuts goes too.  Returns ``id_col``, n_bytes, n_removed, n_spans
+    (runs of removed bytes), kept (the other bytes, joined) and the ``carried`` columns.
     """
     largest = (1 << 63) - 1
     read = documents.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(largest)).alias("id"),
         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"),
+        F.struct(F.lit(0).alias("_"), *carried).alias("rest"),
     )
     around = passage - gram
 
@@ -201,14 +205,19 @@ def remove_shared_passages(
             rows = []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
                 gone = covered(spans.values.to_numpy() if spans.is_valid else None, len(text))
+                if whole_characters and gone.any():
+                    character = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80) - 1
+                    gone = np.bincount(character, gone)[character] > 0
                 runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
                 rows.append((len(text), len(text) - len(kept), runs, kept))
             columns = zip(*rows) if rows else [[]] * 4
-            yield pa.record_batch([batch["id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
-                                  ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.record_batch([batch["id"], batch["rest"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+                                  ["id", "rest", "n_bytes", "n_removed", "n_spans", "kept"])
 
     # The same join side as when the surroundings were read, so the texts move once.
-    joined = read.join(spans, "id", "left").select("id", "text", "spans")
-    found = joined.mapInArrow(run, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return found.select(F.when(F.col("id") != largest, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+    joined = read.join(spans, "id", "left")
+    sizes = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")])
+    schema = T.StructType([*read.select("id", "rest").schema, *sizes, T.StructField("kept", T.BinaryType())])
+    return joined.mapInArrow(run, schema).select(
+        F.when(F.col("id") != largest, F.col("id")).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept", *(F.col("rest")[c].alias(c) for c in carried))

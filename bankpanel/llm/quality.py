@@ -17,8 +17,8 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpanel.llm.labelled import labelled_texts
@@ -133,21 +133,19 @@ def _probability(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def score_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and score (0 to 1, higher is better) of every row.
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The score (0 to 1, higher is better) of a text column; null scores as an empty text."""
 
-    Null texts score as empty ones, which have no n-gram and get the model's bias.
-    """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    def run(batches):
-        for batch in batches:
-            scores = [sent.value.score(x.as_py()) for x in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(scores, pa.float64())], ["id", "score"])
+    return score(F.coalesce(text.cast("string"), F.lit("")))
 
-    read = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = read.schema["id"].dataType.simpleString()
-    return read.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+
+def score_quality(documents: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and score of every row; empty texts have no n-gram and get the model's bias."""
+    return documents.select(id_col, quality_score(model, F.col(text_col)).alias("score"))
 
 
 def fit_quality(

@@ -149,6 +149,6 @@ def remove_repeated_passages(
                                   ["id", "n_words", "n_removed", "kept"])
 
     # The same join side as when the surroundings were read, so the texts move once.
-    joined = read.join(spans, "id", "left").select("id", "text", "spans")
+    joined = read.join(spans, "id", "left")
     found = joined.mapInArrow(run, "id long, n_words long, n_removed long, kept binary")
     return found.select(F.when(F.col("id") != missing, F.col("id")).alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))

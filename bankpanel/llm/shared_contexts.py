@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Documents per range of hashes: what falls into a range is compared in one go.
-_DOCUMENTS_PER_RANGE = 8000
+_DOCUMENTS_PER_RANGE = 4000
 _FEWEST_RANGES = 32
 _REPEAT, _SHARED = 1 << 31, 1 << 30
 
@@ -96,7 +96,7 @@ def _by_document(batches):
 def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callable[[bytes, np.ndarray], Iterable[tuple[int, bytes]]]) -> DataFrame:
     """Packed surroundings of the anchors that occur more than once; read them with ``surrounding_groups``.
 
-    ``documents`` has a long id and a binary text without nulls.  ``surroundings`` gives,
+    ``documents`` has a long id and a binary text without nulls, and maybe more.  ``surroundings`` gives,
     for a text and anchor positions, how much of each surrounding lies before the anchor,
     and the surrounding itself.
     """
@@ -133,7 +133,8 @@ def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callab
             parts = _by_range((table["anchor"].to_numpy() % np.uint64(ranges)).astype(np.uint32))
             yield pa.record_batch([pa.array([int(r) for r, _ in parts], pa.int32()), pa.array([_packed(table.take(pa.array(at))) for _, at in parts], pa.binary())], ["range", "data"])
 
-    joined = documents.join(bits, "id", "left").select("id", "text", "bits")
+    # All columns pass, so that a later join of the same documents can use their shuffle again.
+    joined = documents.join(bits, "id", "left")
     return joined.mapInArrow(run, "range int, data binary").repartition("range").sortWithinPartitions("range")
 
 
