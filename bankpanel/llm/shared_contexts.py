@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # Documents per range of hashes: what falls into a range is compared in one go.
 _DOCUMENTS_PER_RANGE = 4000
 _FEWEST_RANGES = 32
+# Documents that a task holds the anchors of at once.
+_SLICE = 3000
 _REPEAT, _SHARED = 1 << 31, 1 << 30
 
 # (texts) -> anchors per text, positions, hashes; the same for a text in any company.
@@ -33,7 +35,7 @@ def _sift_out(anchors: Anchors, ranges: int):
     """Rows (key, chunk, data): per hash range the chunk's distinct hashes, and one row to undo the packing."""
 
     def run(batches):
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(_slices(batches)):
             chunk = TaskContext.get().partitionId() << 32 | number
             counts, _, hashes = anchors(batch["text"].to_pylist())
             _, first, inverse, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
@@ -52,6 +54,12 @@ def _sift_out(anchors: Anchors, ranges: int):
     return run
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SLICE):
+            yield batch.slice(start, _SLICE)
+
+
 def _by_range(codes: np.ndarray) -> list[tuple[int, np.ndarray]]:
     if not len(codes):
         return []
@@ -106,7 +114,7 @@ def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callab
     bits = marked.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_by_document, "id long, bits binary").groupBy("id").agg(F.max("bits").alias("bits"))
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             at = np.flatnonzero(batch["bits"].is_valid().to_numpy(zero_copy_only=False))
             if not len(at):
                 continue

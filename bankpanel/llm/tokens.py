@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 # Latin text without combining marks, where lower case does not depend on the context.
 _NOT_LATIN = re.compile("[^\x00-įı-ɏ]")
-_REMEMBERED = 800_000
+_REMEMBERED = 400_000
 _GROUP_CHARS = 1 << 20
 
 
