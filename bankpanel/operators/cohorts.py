@@ -17,9 +17,10 @@ from bankpanel.operators.ordering import ordered_positions
 EQUAL_COUNT_LABELS = ("Q1_small_ew", "Q2_ew", "Q3_ew", "Q4_large_ew")
 VALUE_SHARE_LABELS = ("Q1_small_vw", "Q2_vw", "Q3_vw", "Q4_large_vw")
 
-# Exact arithmetic for running sums of sizes: whole money amounts with up to six
-# decimals and up to 32 integer digits add without rounding.
-EXACT_SIZE = T.DecimalType(38, 6)
+# Sizes add without rounding as a whole part and a rest below one.  A double has about
+# 17 digits, so the larger the size, the fewer decimals it needs.
+_FINE, _COARSE, _FINE_BELOW = T.DecimalType(38, 24), T.DecimalType(38, 4), 1e14
+_WHOLE, _REST = T.DecimalType(38, 0), T.DecimalType(34, 24)
 
 
 def first_observation(
@@ -34,14 +35,13 @@ def first_observation(
 
     NULL dates count as latest; among rows on the first date the smallest value
     wins; an entity with only NULL dates takes its smallest value.  Entities
-    that are NULL are left out.  ``min_by`` combines map-side, so no entity's
-    history is collected or sorted.
+    that are NULL are left out.  Both steps are hash aggregations that combine
+    map-side, so no entity's history is collected or sorted.
     """
-    pick = F.struct(F.col(time).isNull(), F.col(time), F.col(value))
-    return (
-        df.where(F.col(entity).isNotNull())
-        .groupBy(entity)
-        .agg(F.min(time).alias(first_time), F.min_by(F.col(value), pick).alias(out))
+    daily = df.where(F.col(entity).isNotNull()).groupBy(entity, time).agg(F.min(value).alias("_least"))
+    undated = F.min(F.when(F.col(time).isNull(), F.col("_least")))
+    return daily.groupBy(entity).agg(
+        F.min(time).alias(first_time), F.coalesce(F.min_by("_least", time), undated).alias(out)
     )
 
 
@@ -62,7 +62,7 @@ def _with_count(df: DataFrame, name: str = "_n") -> DataFrame:
 
 
 def equal_count_bucket(rank: str = "rank", n: str = "_n", buckets: int = 4) -> F.Column:
-    """``max(1, ceil(q (r - 1) / (n - 1)))`` in integer arithmetic; 1 when n = 1.
+    """``max(1, ceil(q (r - 1) / (n - 1)))``; 1 when n = 1.
 
     This cuts the ranks at their interpolated quantiles with right-closed bins,
     which differs from ``ntile``: six ranks give 1,1,2,3,4,4.
@@ -97,50 +97,55 @@ def cumulative_share(
     """Running sum of sizes, smallest first and including the row, over the total.
 
     Adds ``rank`` (the position in that order), ``_n`` (the number of
-    entities), ``cum_assets`` and ``cum_share`` (doubles), and the exact
-    decimals ``_cum_exact`` and ``_total_exact`` used for bound comparisons.
-    Tied sizes are not merged.
+    entities), ``cum_assets`` and ``cum_share`` (doubles), and the exact sums
+    that ``value_share_label`` compares.  Tied sizes are not merged.
     """
-    exact = df.withColumn("_size_exact", F.col(size).cast(EXACT_SIZE))
+    amount = F.col(size)
+    fine, coarse = F.when(amount < _FINE_BELOW, amount).cast(_FINE), amount.cast(_COARSE)
+    # Both ways are cast alike before one is picked, or the pick would round them.
+    exact = df.withColumn("_whole", F.coalesce(*(F.floor(d).cast(_WHOLE) for d in (fine, coarse)))).withColumn(
+        "_rest", F.coalesce(*((d - F.floor(d)).cast(T.DecimalType(25, 24)) for d in (fine, coarse)))
+    )
     running = ordered_positions(
-        exact, order_by=[size, entity], running_sums=["_size_exact"], position=rank, group_totals=True
+        exact, order_by=[size, entity], running_sums=["_whole", "_rest"], position=rank, group_totals=True
     )
-    cum = F.col("_size_exact_running")
-    return running.withColumnRenamed("_size_exact_total", "_total_exact").select(
+    cum = F.col("_whole_running").cast("double") + F.col("_rest_running").cast("double")
+    total = F.col("_whole_total").cast("double") + F.col("_rest_total").cast("double")
+    return running.select(
         *df.columns,
         F.col(rank).cast("long").alias(rank),
         F.col(f"{rank}_count").cast("long").alias("_n"),
-        cum.cast("double").alias("cum_assets"),
-        F.try_divide(cum.cast("double"), F.col("_total_exact").cast("double")).alias("cum_share"),
-        cum.alias("_cum_exact"),
-        F.col("_total_exact"),
+        cum.alias("cum_assets"),
+        F.try_divide(cum, total).alias("cum_share"),
+        *(F.col(f"_{part}_{kind}").cast(dtype).alias(f"_{part}_{kind}")
+          for part, dtype in (("whole", _WHOLE), ("rest", _REST)) for kind in ("running", "total")),
     )
 
 
-def value_share_label(
-    labels: Sequence[str] = VALUE_SHARE_LABELS, bounds: Sequence[str] = ("0.25", "0.50", "0.75")
-) -> F.Column:
-    """Label by exact cumulative share: ``cum <= bound * total`` picks the first bound met."""
-    cum, total = F.col("_cum_exact"), F.col("_total_exact")
+def value_share_label(labels: Sequence[str] = VALUE_SHARE_LABELS) -> F.Column:
+    """Label by exact cumulative share, each label taking an equal part of the total.
+
+    The first part ``k`` of ``n`` with ``n * cum <= k * total`` wins, so no bound is
+    rounded.  Whole parts and rests are compared apart, as their sum may not fit a decimal.
+    """
+    parts = len(labels)
     expr = F.lit(labels[-1])
-    for bound, label in reversed(list(zip(bounds, labels[:-1]))):
-        expr = F.when(cum <= total * F.lit(bound).cast(T.DecimalType(3, 2)), F.lit(label)).otherwise(expr)
+    for k in range(parts - 1, 0, -1):
+        whole = F.col("_whole_running") * parts - F.col("_whole_total") * k
+        rest = F.col("_rest_total") * k - F.col("_rest_running") * parts
+        expr = F.when(whole <= F.floor(rest), F.lit(labels[k - 1])).otherwise(expr)
     return expr
 
 
 def value_share_cohorts(
-    shares: DataFrame,
-    entity: str = "rssdid",
-    labels: Sequence[str] = VALUE_SHARE_LABELS,
-    bounds: Sequence[str] = ("0.25", "0.50", "0.75"),
-    out: str = "quartile",
+    shares: DataFrame, entity: str = "rssdid", labels: Sequence[str] = VALUE_SHARE_LABELS, out: str = "quartile"
 ) -> DataFrame:
     """Labels by cumulative share: up to 0.25 Q1, up to 0.50 Q2, up to 0.75 Q3, else Q4.
 
-    Bounds are inclusive and compared exactly in decimal, so a bank that
-    straddles a bound goes to the higher quartile.
+    Bounds are inclusive and compared exactly, so a bank that straddles a bound goes to
+    the higher quartile.
     """
-    return shares.select(entity, value_share_label(labels, bounds).alias(out))
+    return shares.select(entity, value_share_label(labels).alias(out))
 
 
 def attach_cohort(panel: DataFrame, cohorts: DataFrame, entity: str = "rssdid") -> DataFrame:

@@ -4,15 +4,13 @@ Each series is put on a common footing by its naive scale (the mean absolute
 one-step change of its training rows), so leverage (around 10) and liquidity
 (around 0.05) share one model.  The model predicts the next scaled change
 from the previous ``lags`` scaled changes (and, optionally, the scaled gap
-between the last value and the series' training mean), with separate terms
-per dataset.  A model with all coefficients zero is the naive last-value
+between the last value and the series' training mean).  A model with all coefficients zero is the naive last-value
 forecast.
 
-Training is a distributed least-squares fit over every series window;
-scaled values are clipped at ``clip`` for training only, so a few extreme
-filings cannot dominate.  The fitted coefficients (a few dozen numbers) are
-applied with column arithmetic to roll each series forward ``horizon``
-quarters.
+Training is one distributed least-squares fit over the windows of all series.
+Every series weighs the same in total, so a few extreme filings cannot
+dominate.  The fitted coefficients (a handful of numbers) are applied with
+column arithmetic to roll each series forward ``horizon`` quarters.
 """
 
 from __future__ import annotations
@@ -27,7 +25,8 @@ from bankpanel.operators.forecast import SERIES_KEYS, next_quarter_end
 
 LAGS = 4
 HORIZON = 4
-CLIP = 5.0
+# How much of the fitted change is forecast; none of it is the naive forecast.
+SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 def _prepared(series: DataFrame, keys: Sequence[str], lags: int, holdout: int) -> DataFrame:
@@ -43,14 +42,12 @@ def _prepared(series: DataFrame, keys: Sequence[str], lags: int, holdout: int) -
     rows = rows.withColumn("_s", F.avg(F.when(train, F.abs("_d"))).over(whole)).withColumn(
         "_m", F.avg(F.when(train, F.col("y"))).over(whole)
     )
-    rows = rows.withColumn("_dz", F.col("_d") / F.col("_s"))
+    rows = rows.withColumn("_dz", F.try_divide("_d", "_s"))
     for k in range(1, lags + 1):
         rows = rows.withColumn(f"_dz{k}", F.lag("_dz", k).over(w))
-    return rows.withColumn("_gap", (F.lag("y", 1).over(w) - F.col("_m")) / F.col("_s"))
-
-
-def _clipped(c: Column, clip: float) -> Column:
-    return F.least(F.greatest(c, F.lit(-clip)), F.lit(clip))
+    return rows.withColumn("_gap", F.try_divide(F.lag("y", 1).over(w) - F.col("_m"), F.col("_s"))).withColumn(
+        "_weight", F.try_divide(F.lit(1.0), F.sum(F.when(train, F.col("_dz") * F.col("_dz"))).over(whole))
+    )
 
 
 def fit_global_model(
@@ -59,47 +56,35 @@ def fit_global_model(
     keys: Sequence[str] = SERIES_KEYS,
     lags: int = LAGS,
     holdout: int = 0,
-    clip: float = CLIP,
     reg: float = 1e-4,
     mean_reversion: bool = False,
-) -> dict[str, list[float]]:
-    """Fits the pooled model; returns per dataset ``[bias, gap, lag1..lagN]`` coefficients.
-
-    The least-squares fit is solved from its sufficient statistics: one
-    grouped aggregation sums ``x x'`` and ``x y`` per dataset over every
-    training window (partial sums are combined map-side, so only a few
-    numbers per task are shuffled), and the small ridge system of each
-    dataset is solved on the driver.  A dataset without training windows gets
-    all-zero coefficients, the naive forecast.
+) -> list[float]:
+    """Fits one model to all series of ``datasets``; returns ``[bias, gap, lag1..lagN]``.
+
+    The fit is solved from its sufficient statistics: one aggregation sums
+    ``x x'`` and ``x y`` over every training window (partial sums are combined
+    map-side), and the small ridge system is solved on the driver.  Without
+    training windows all coefficients are zero, the naive forecast.
     """
     rows = _prepared(series, keys, lags, holdout)
-    usable = F.col("_train") & (F.col("_s") > 0) & F.col(f"_dz{lags}").isNotNull()
-    gap = [_clipped(F.col("_gap"), clip)] if mean_reversion else []
-    inputs = [F.lit(1.0), *gap] + [_clipped(F.col(f"_dz{k}"), clip) for k in range(1, lags + 1)]
-    width = len(inputs)
-    train = rows.where(usable & F.col("dataset").isin(list(datasets))).select(
-        "dataset", *[x.alias(f"_x{j}") for j, x in enumerate(inputs)], _clipped(F.col("_dz"), clip).alias("_y")
-    )
-    moments = [
-        F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_xx{i}_{j}") for i in range(width) for j in range(i, width)
-    ] + [F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_xy{i}") for i in range(width)]
-    sums = {r["dataset"]: r for r in train.groupBy("dataset").agg(*moments).collect()}
-    fitted = {}
-    for d in datasets:
-        r = sums.get(d)
-        if r is None:
-            fitted[d] = [0.0] * width
-            continue
-        xx = np.zeros((width, width))
-        for i in range(width):
-            for j in range(i, width):
-                xx[i, j] = xx[j, i] = r[f"_xx{i}_{j}"]
-        xy = np.array([r[f"_xy{i}"] for i in range(width)])
-        n = max(xx[0, 0], 1.0)
-        fitted[d] = [float(c) for c in np.linalg.solve(xx + reg * n * np.eye(width), xy)]
-    if not mean_reversion:
-        fitted = {d: [c[0], 0.0, *c[1:]] for d, c in fitted.items()}
-    return fitted
+    usable = F.col("_train") & (F.col("_weight") > 0) & F.col(f"_dz{lags}").isNotNull()
+    windows = rows.where(usable & F.col("dataset").isin(list(datasets)))
+    inputs = [F.lit(1.0), *([F.col("_gap")] if mean_reversion else []), *(F.col(f"_dz{k}") for k in range(1, lags + 1))]
+    width, weight, target = len(inputs), F.col("_weight"), F.col("_dz")
+    sums = windows.agg(
+        *(F.sum(weight * inputs[i] * inputs[j]) for i in range(width) for j in range(width)),
+        *(F.sum(weight * x * target) for x in inputs),
+    ).first()
+    if sums[0] is None:
+        return [0.0] * (2 + lags)
+    moments = np.array(sums, float)
+    xx, xy = moments[: width * width].reshape(width, width), moments[width * width :]
+    found = np.linalg.solve(xx + reg * max(np.trace(xx) / width, 1e-300) * np.eye(width), xy)
+    # Squares overrate rare jumps; the share of the fit that errs least in size is used.
+    predicted = sum((x * float(c) for x, c in zip(inputs, found)), F.lit(0.0))
+    errors = windows.agg(*(F.sum(F.abs(target - predicted * share)) for share in SHARES)).first()
+    found = (found * SHARES[int(np.argmin(errors))]).tolist()
+    return found if mean_reversion else [found[0], 0.0, *found[1:]]
 
 
 def global_forecast(
@@ -130,14 +115,6 @@ def global_forecast(
         *[F.max(F.when(F.col("_back") == k, F.col("_dz"))).alias(f"_h{k}") for k in range(1, lags + 1)],
     )
 
-    def term(j: int) -> Column:
-        expr = F.lit(0.0)
-        for d in datasets:
-            expr = F.when(F.col("dataset") == F.lit(d), F.lit(coef[d][j])).otherwise(expr)
-        return expr
-
-    # Coefficients of each row's dataset, then a fold over the forecast steps.
-    coefs = F.struct(*[term(j).alias(f"c{j}") for j in range(2 + lags)])
     start = F.struct(
         F.col("_y").alias("level"),
         F.array(*[F.coalesce(F.col(f"_h{k}"), F.lit(0.0)) for k in range(1, lags + 1)]).alias("hist"),
@@ -146,16 +123,16 @@ def global_forecast(
     usable = F.col("_s").isNotNull() & (F.col("_s") > 0)
 
     def step(acc, _i):
-        gap = (acc["level"] - F.col("_m")) / F.col("_s")
-        dz = F.col("_c.c0") + F.col("_c.c1") * gap
+        gap = F.coalesce(F.try_divide(acc["level"] - F.col("_m"), F.col("_s")), F.lit(0.0))
+        dz = F.lit(coef[0]) + F.lit(coef[1]) * gap
         for k in range(lags):
-            dz = dz + F.col(f"_c.c{k + 2}") * acc["hist"][k]
+            dz = dz + F.lit(coef[k + 2]) * acc["hist"][k]
         dz = F.when(usable, dz).otherwise(F.lit(0.0))
         nxt = acc["level"] + dz * F.coalesce(F.col("_s"), F.lit(0.0))
         hist = F.concat(F.array(dz), F.slice(acc["hist"], 1, lags - 1))
         return F.struct(nxt.alias("level"), hist.alias("hist"), F.concat(acc["out"], F.array(nxt)).alias("out"))
 
-    rolled = state.withColumn("_c", coefs).withColumn(
+    rolled = state.withColumn(
         "_path", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step)["out"]
     )
     steps = F.transform(F.col("_path"), lambda v, i: F.struct((i + 1).alias("step"), v.alias("y_hat")))

@@ -39,26 +39,24 @@ def exact_quantiles(
     """
     names = list(names or [_prob_name(p) for p in probs])
     group = list(group)
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    ranked = ordered_positions(vals, order_by=["_v"], partition_by=group, position="_pos", group_totals=True)
-    pos, n = F.col("_pos"), F.col("_pos_count")
-    heights = [F.lit(1.0) + F.lit(p) * (n - 1) for p in probs]
-    near = None
-    for h in heights:
-        hit = (pos == F.floor(h)) | (pos == F.ceil(h))
-        near = hit if near is None else near | hit
-    # Only the rows at the two ranks around each target survive the filter.
-    cells = F.array(*[F.struct(F.lit(i).alias("_q"), h.alias("_h")) for i, h in enumerate(heights)])
-    picked = (
-        ranked.where(near)
-        .select(*group, "_pos", "_v", F.explode(cells).alias("_t"))
-        .select(*group, "_pos", "_v", "_t._q", "_t._h")
-        .where((pos == F.floor("_h")) | (pos == F.ceil("_h")))
+    # Equal values are counted first, so that ties never gather in one slice of the order.
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = ordered_positions(
+        counts, order_by=["_v"], partition_by=group, running_sums=["_c"], position="_pos", group_totals=True
     )
-    per_q = picked.groupBy(*group, "_q").agg(
-        F.min_by("_v", "_pos").alias("_lo"),
-        F.max_by("_v", "_pos").alias("_hi"),
-        F.first(F.col("_h") - F.floor("_h")).alias("_frac"),
+    last, n = F.col("_c_running"), F.col("_c_total")
+    first = last - F.col("_c") + 1
+    heights = F.array(*[F.struct(F.lit(i).alias("_q"), (F.lit(1.0) + F.lit(p) * (n - 1)).alias("_h")) for i, p in enumerate(probs)])
+
+    def near(h: F.Column) -> F.Column:
+        return F.floor(h).between(first, last) | F.ceil(h).between(first, last)
+
+    # Only the values at the two ranks around each target survive the filter.
+    picked = ranked.select(*group, "_v", F.explode(F.filter(heights, lambda t: near(t["_h"]))).alias("_t"))
+    per_q = picked.groupBy(*group, F.col("_t._q").alias("_q")).agg(
+        F.min("_v").alias("_lo"),
+        F.max("_v").alias("_hi"),
+        F.first(F.col("_t._h") - F.floor("_t._h")).alias("_frac"),
     )
     per_q = per_q.withColumn("_val", F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
     wide = per_q.groupBy(*group).agg(
@@ -120,8 +118,8 @@ def histogram(df: DataFrame, group: Sequence[str], value: str, bins: int = 100)
     """Equal-width bins over the observed range of each group; every bin is listed.
 
     A zero-width range widens by 0.5 each way; the last bin includes the
-    maximum.  The per-group range table has one row per group and is joined
-    back (broadcast when small); counts are partial aggregates.
+    maximum.  Groups are the few published datasets: their ranges, one row
+    each, are broadcast, so that values are counted where they are read.
     """
     group = list(group)
     keyed = df if group else df.withColumn("_all", F.lit(0))
@@ -134,7 +132,7 @@ def histogram(df: DataFrame, group: Sequence[str], value: str, bins: int = 100)
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
     raw_bin = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1
-    binned = vals.join(rng, on=g, how="inner").select(
+    binned = vals.join(F.broadcast(rng), on=g, how="inner").select(
         *g, F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin")
     )
     counts = binned.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count"))

@@ -243,8 +243,14 @@ def parse_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_bank_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bank leverage straight from raw filings (staged in memory, not written)."""
-    return ds.bank_leverage(ingest.stage_filings(_filings(spark, tables_dir)))
+    """Bank leverage straight from raw filings (staged in memory, not written).
+
+    Every distinct date code is parsed first, so that a malformed one fails the job even
+    on filings that the leverage guards reject.
+    """
+    filings = _filings(spark, tables_dir)
+    ingest.parse_report_dates(filings).agg(F.count("report_date")).collect()
+    return ds.bank_leverage(ingest.stage_filings(filings))
 
 
 def ingest_bank_filings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_global_model_beats_or_matches_naive_on_held_out_quarters(spark):
     assert len(scored) == 4
     for row in scored:
         assert row["n"] > 0 and math.isfinite(row["model"])
-        assert row["model"] <= 1.25 * row["naive"], row
+    assert sum(row["model"] / row["naive"] for row in scored) <= len(scored) * 1.0
 
 
 def test_global_forecast_dates_follow_quarter_ends(spark):
