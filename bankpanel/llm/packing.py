@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpanel.llm.tokens import WordTokenizer, tokenizer_definition
+from bankpanel.llm.worker_memory import keep
 from bankpanel.session import checkpoint_dir
 
 # Documents that are packed together; each block leaves at most one sequence badly filled.
@@ -184,7 +185,8 @@ def cut_documents(
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
 
     def run(batches):
-        encoder = _encoder(definition)
+        # The memory of words serves all tasks of the process.
+        encoder = keep(definition.value, lambda: WordTokenizer(definition.value))
         for batch in batches:
             rows, found = [], []
             for row, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
@@ -204,18 +206,6 @@ def cut_documents(
     return read.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
 
 
-_ENCODERS: dict[int, WordTokenizer] = {}
-
-
-def _encoder(definition) -> WordTokenizer:
-    """The process's tokenizer, whose memory of words serves all its tasks."""
-    key = hash(definition.value)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordTokenizer(definition.value)
-    return _ENCODERS[key]
-
-
 def pack_documents(
     documents: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpanel.llm.worker_memory import forget
+
 # Documents per range of hashes: what falls into a range is compared in one go.
 _DOCUMENTS_PER_RANGE = 4000
 _FEWEST_RANGES = 32
@@ -35,6 +37,7 @@ def _sift_out(anchors: Anchors, ranges: int):
     """Rows (key, chunk, data): per hash range the chunk's distinct hashes, and one row to undo the packing."""
 
     def run(batches):
+        forget()
         for number, batch in enumerate(_slices(batches)):
             chunk = TaskContext.get().partitionId() << 32 | number
             counts, _, hashes = anchors(batch["text"].to_pylist())
@@ -114,6 +117,7 @@ def shared_contexts(documents: DataFrame, anchors: Anchors, surroundings: Callab
     bits = marked.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_by_document, "id long, bits binary").groupBy("id").agg(F.max("bits").alias("bits"))
 
     def run(batches):
+        forget()
         for batch in _slices(batches):
             at = np.flatnonzero(batch["bits"].is_valid().to_numpy(zero_copy_only=False))
             if not len(at):
