@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 # Latin text without combining marks, where lower case does not depend on the context.
 _NOT_LATIN = re.compile("[^\x00-įı-ɏ]")
+_PUNCTUATION = "!#$%&*+,-./:;=?@^|~"
 _REMEMBERED = 400_000
 _GROUP_CHARS = 1 << 20
 
@@ -32,13 +33,13 @@ class WordTokenizer:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        # A letters-only word and its comma or full stop are tokens of their own.
-        cut = {w: w[:-1] for w in words if w[-1] in ",." and w[:-1].isalpha() and not _NOT_LATIN.search(w)}
-        ends = {w[-1] for w in cut}
+        # Letters and the punctuation after them never share a token.
+        cut = {w: h for w in words if (h := w.rstrip(_PUNCTUATION)) != w and h.isalpha() and not _NOT_LATIN.search(w)}
+        ends = {w[len(h) :] for w, h in cut.items()}
         new = sorted(((words - cut.keys()) | set(cut.values()) | ends) - self.known.keys())
         self.known.update(zip(new, self._encode(new)))
         for word, head in cut.items():
-            self.known[word] = self.known[head] + self.known[word[-1]]
+            self.known[word] = self.known[head] + self.known[word[len(head) :]]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; null counts as empty."""
