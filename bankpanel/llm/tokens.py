@@ -13,8 +13,10 @@ from tokenizers import Tokenizer
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 # Latin text without combining marks, where lower case does not depend on the context.
 _NOT_LATIN = re.compile("[^\x00-įı-ɏ]")
-_PUNCTUATION = "!#$%&*+,-./:;=?@^|~"
+# The tokenizer's own pieces of such text in lower case, none of which shares a token with another.
+_PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ɏ]+|[0-9²³¹¼-¾]|[^\\sa-zªµºß-öø-ɏ0-9²³¹¼-¾]+")
 _REMEMBERED = 400_000
+_JOINED = 10_000
 _GROUP_CHARS = 1 << 20
 
 
@@ -27,19 +29,20 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        # Letters and the punctuation after them never share a token.
-        cut = {w: h for w in words if (h := w.rstrip(_PUNCTUATION)) != w and h.isalpha() and not _NOT_LATIN.search(w)}
-        ends = {w[len(h) :] for w, h in cut.items()}
-        new = sorted(((words - cut.keys()) | set(cut.values()) | ends) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        for word, head in cut.items():
-            self.known[word] = self.known[head] + self.known[word[len(head) :]]
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Each piece has one word end, so many are encoded as one text."""
+        for start in range(0, len(pieces), _JOINED):
+            part = pieces[start : start + _JOINED]
+            ids = self._encode([" ".join(part)])[0]
+            ends = (4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; null counts as empty."""
@@ -54,19 +57,23 @@ class WordTokenizer:
         yield from self._group(group)
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        parts = []
+        parts, pieces, words = [], set(), set()
         for text in texts:
             if _NOT_SPACE.search(text):
                 parts.append(None)
+            elif _NOT_LATIN.search(text):
+                parts.append(text.split())
+                words.update(parts[-1])
             else:
-                parts.append((text if _NOT_LATIN.search(text) else text.lower()).split())
+                parts.append(_PIECE.findall(text.lower()))
+                pieces.update(parts[-1])
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = set().union(*filter(None, parts)) - self.known.keys()
-        if new:
-            self._learn(new)
-        for text, words in zip(texts, parts):
-            yield self._encode([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+        self._learn_pieces(list(pieces - self.known.keys()))
+        new = list(words - self.known.keys())
+        self.known.update(zip(new, (ids.tobytes() for ids in self._encode(new))))
+        for text, part in zip(texts, parts):
+            yield self._encode([text])[0].tobytes() if part is None else b"".join(map(self.known.__getitem__, part))
 
 
 def tokenizer_definition(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
