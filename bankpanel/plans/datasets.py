@@ -35,6 +35,7 @@ from bankpanel.operators.cohorts import (
     global_rank,
     value_share_cohorts,
     value_share_label,
+    cohort_sizes as count_per_cohort,
 )
 from bankpanel.operators.consolidate import consolidate, constant_series, drop_constant_series
 
@@ -178,6 +179,19 @@ def bank_cohorts(panel: DataFrame) -> DataFrame:
     )
 
 
+def scheme_sizes(cohorts: DataFrame, label: str, scheme: str) -> DataFrame:
+    """Banks per quartile of one scheme; equal-count (``ew``) lists empty quartiles too."""
+    labels = EQUAL_COUNT_LABELS if scheme == "ew" else VALUE_SHARE_LABELS
+    sizes = count_per_cohort(cohorts.select(F.col(label).alias("quartile")), "quartile", labels)
+    listed = sizes if scheme == "ew" else sizes.where(F.col("banks") > 0)
+    return listed.select(F.lit(scheme).alias("scheme"), "*")
+
+
+def cohort_sizes(cohorts: DataFrame) -> DataFrame:
+    """Banks per quartile for both schemes, from the labels of ``bank_cohorts``."""
+    return scheme_sizes(cohorts, "ew_quartile", "ew").unionByName(scheme_sizes(cohorts, "vw_quartile", "vw"))
+
+
 def panel_with_cohorts(panel: DataFrame) -> DataFrame:
     """Every clean leverage row of a bank with both of its quartile labels."""
     return attach_cohort(clean_leverage(panel), bank_cohorts(panel), "rssdid").select(

@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpanel.operators.cohorts import (
-    EQUAL_COUNT_LABELS,
-    VALUE_SHARE_LABELS,
-    cohort_sizes as count_per_cohort,
-)
 from bankpanel.plans import datasets as ds
 from bankpanel.plans import ingest, profile, refresh
 from bankpanel.session import output_root
@@ -34,33 +29,33 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bank_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bank leverage series from the staged panel."""
-    return ds.bank_leverage(_panel(spark, tables_dir))
+    """Writes the bank leverage series of the staged panel."""
+    return refresh.publish_ratio_dataset(_panel(spark, tables_dir), output_root(spark), "bank_leverage")
 
 
 def holding_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holding-company leverage series from the staged panel."""
-    return ds.holding_leverage(_panel(spark, tables_dir))
+    """Writes the holding-company leverage series of the staged panel."""
+    return refresh.publish_ratio_dataset(_panel(spark, tables_dir), output_root(spark), "holding_leverage")
 
 
 def bank_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bank cash-liquidity series without constant series."""
-    return ds.bank_liquidity(_panel(spark, tables_dir))
+    """Writes the bank cash-liquidity series without constant ones."""
+    return refresh.publish_ratio_dataset(_panel(spark, tables_dir), output_root(spark), "bank_liquidity")
 
 
 def holding_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holding-company cash-liquidity series without constant series."""
-    return ds.holding_liquidity(_panel(spark, tables_dir))
+    """Writes the holding-company cash-liquidity series without constant ones."""
+    return refresh.publish_ratio_dataset(_panel(spark, tables_dir), output_root(spark), "holding_liquidity")
 
 
 def leverage_by_count_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean leverage per date within equal-count size quartiles."""
-    return ds.leverage_by_count_quartile(_panel(spark, tables_dir))
+    """Writes the mean leverage per date within equal-count size quartiles."""
+    return refresh.publish_quartile_dataset(_panel(spark, tables_dir), output_root(spark), "leverage_ew_quartile")
 
 
 def leverage_by_value_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Asset-weighted leverage per date within asset-share quartiles."""
-    return ds.leverage_by_value_quartile(_panel(spark, tables_dir))
+    """Writes the asset-weighted leverage per date within asset-share quartiles."""
+    return refresh.publish_quartile_dataset(_panel(spark, tables_dir), output_root(spark), "leverage_vw_quartile")
 
 
 # ---------------------------------------------------------- intermediate tables
@@ -110,11 +105,7 @@ def value_share_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Banks per quartile for both schemes; equal-count lists empty quartiles too."""
-    cohorts = ds.bank_cohorts(_panel(spark, tables_dir))
-    ew = count_per_cohort(cohorts.select(F.col("ew_quartile").alias("quartile")), "quartile", EQUAL_COUNT_LABELS)
-    vw_all = count_per_cohort(cohorts.select(F.col("vw_quartile").alias("quartile")), "quartile", VALUE_SHARE_LABELS)
-    vw = vw_all.where(F.col("banks") > 0)
-    return ew.select(F.lit("ew").alias("scheme"), "*").unionByName(vw.select(F.lit("vw").alias("scheme"), "*"))
+    return ds.cohort_sizes(ds.bank_cohorts(_panel(spark, tables_dir)))
 
 
 def panel_with_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:

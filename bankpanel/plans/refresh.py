@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankpanel.operators.clean import sort_series
 from bankpanel.plans import datasets as ds
 from bankpanel.plans.audit import quartile_audit, ratio_audit
 from bankpanel.plans.ingest import stage_filings
@@ -29,6 +30,18 @@ log = logging.getLogger(__name__)
 STAGED_PANEL = "staged_panel"
 COHORT_SIZES = "cohort_sizes"
 
+_RATIOS = {
+    "bank_leverage": ds.bank_leverage,
+    "holding_leverage": ds.holding_leverage,
+    "bank_liquidity": ds.bank_liquidity,
+    "holding_liquidity": ds.holding_liquidity,
+}
+_CONSTANT = {"bank_liquidity": ds.constant_bank_liquidity, "holding_liquidity": ds.constant_holding_liquidity}
+_QUARTILES = {
+    "leverage_ew_quartile": (ds.count_cohorts, ds.leverage_by_count_quartile, "ew"),
+    "leverage_vw_quartile": (ds.value_cohorts, ds.leverage_by_value_quartile, "vw"),
+}
+
 
 def _union(parts: dict[str, DataFrame]) -> DataFrame:
     out = None
@@ -76,17 +89,50 @@ def publish_ratio_datasets(panel: DataFrame, out_dir: str, run_id: str | None =
     """Writes the four ratio datasets (each sorted by unique_id, ds) and the audit."""
     spark = panel.sparkSession
     run_id = run_id or new_run_id()
-    built = {
-        "bank_leverage": ds.bank_leverage(panel),
-        "holding_leverage": ds.holding_leverage(panel),
-        "bank_liquidity": ds.bank_liquidity(panel),
-        "holding_liquidity": ds.holding_liquidity(panel),
-    }
+    built = {name: build(panel) for name, build in _RATIOS.items()}
     _write_all({**built, "ratio_audit": ratio_audit(panel).coalesce(1)}, out_dir, run_id)
     _report(read_committed(spark, out_dir, "ratio_audit"))
     return _union({name: read_committed(spark, out_dir, name) for name in built})
 
 
+def publish_ratio_dataset(panel: DataFrame, out_dir: str, name: str, run_id: str | None = None) -> DataFrame:
+    """Writes one ratio dataset sorted by unique_id, ds and returns the written rows in that order.
+
+    The number of constant series removed from a liquidity dataset is logged.
+    """
+    steps = [lambda: write_committed(_RATIOS[name](panel), out_dir, name, run_id)]
+    if name in _CONSTANT:
+        steps.append(lambda: _CONSTANT[name](panel).count())
+    _, *removed = _concurrently(*steps)
+    for count in removed:
+        log.info("%s: %d constant series removed", name, count)
+    return sort_series(read_committed(panel.sparkSession, out_dir, name))
+
+
+def publish_quartile_dataset(panel: DataFrame, out_dir: str, name: str, run_id: str | None = None) -> DataFrame:
+    """Writes one quartile dataset sorted by unique_id, ds and returns the written rows in that order.
+
+    The banks of each quartile are logged.  The cohorts are written first, so the
+    dataset and the counts share one ranking.
+    """
+    spark, run_id = panel.sparkSession, run_id or new_run_id()
+    cohorts_of, build, scheme = _QUARTILES[name]
+    cohorts_name = f"{name}_cohorts"
+    write_committed(cohorts_of(panel), out_dir, cohorts_name, run_id)
+    cohorts = read_committed(spark, out_dir, cohorts_name)
+    labelled = ds.attach_cohort(ds.clean_leverage(panel), cohorts, "rssdid")
+    _concurrently(
+        lambda: write_committed(build(panel, labelled), out_dir, name, run_id),
+        lambda: _report_sizes(ds.scheme_sizes(cohorts, "quartile", scheme)),
+    )
+    return sort_series(read_committed(spark, out_dir, name))
+
+
+def _report_sizes(sizes: DataFrame) -> None:
+    for row in sizes.orderBy("scheme", "position").collect():  # at most 8 rows
+        log.info("%s %s: %d banks", row["scheme"], row["quartile"], row["banks"])
+
+
 def publish_quartile_datasets(panel: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Writes the equal-count and asset-share quartile datasets and the cohort sizes.
 
@@ -102,14 +148,13 @@ def publish_quartile_datasets(panel: DataFrame, out_dir: str, run_id: str | None
         "leverage_ew_quartile": ds.leverage_by_count_quartile(panel, labelled),
         "leverage_vw_quartile": ds.leverage_by_value_quartile(panel, labelled),
     }
-    sizes = cohorts.groupBy("ew_quartile", "vw_quartile").count()
+    sizes = ds.cohort_sizes(cohorts)
     _write_all({**built, COHORT_SIZES: sizes.coalesce(1)}, out_dir, run_id)
     written = {name: read_committed(spark, out_dir, name) for name in built}
     audit = quartile_audit(panel, written["leverage_ew_quartile"], written["leverage_vw_quartile"])
     write_committed(audit.coalesce(1), out_dir, "quartile_audit", run_id)
     _report(read_committed(spark, out_dir, "quartile_audit"))
-    for row in read_committed(spark, out_dir, COHORT_SIZES).collect():  # at most 16 rows
-        log.info("cohort ew=%s vw=%s banks=%d", row[0], row[1], row[2])
+    _report_sizes(read_committed(spark, out_dir, COHORT_SIZES))
     return _union(written)
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import logging
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bankpanel.plans import datasets as ds
@@ -54,3 +58,22 @@ def test_rerun_replaces_outputs_with_identical_content(spark):
     audit = read_committed(spark, out, "ratio_audit")
     assert audit.where(F.col("rows") < 0).count() == 0
     assert set(r["dataset"] for r in audit.collect()) >= set(RATIOS)
+
+
+@pytest.mark.parametrize("name", [*RATIOS, "leverage_ew_quartile", "leverage_vw_quartile"])
+def test_written_dataset_is_in_order_and_its_counts_are_reported(spark, name, caplog):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    panel = read_staged_panel(spark, table_path(data_dir("odd"), "staged_panel"))
+    publish = refresh.publish_ratio_dataset if name in RATIOS else refresh.publish_quartile_dataset
+    with caplog.at_level(logging.INFO, logger=refresh.__name__):
+        result = publish(panel, out, name)
+    files = sorted(glob.glob(os.path.join(out, name, "runs", "*", "part-*")))
+    stored = [(r["unique_id"], r["ds"]) for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+    assert stored and stored == sorted(stored)
+    assert [(r["unique_id"], r["ds"]) for r in result.collect()] == stored
+    if name.endswith("liquidity"):
+        constant = {"bank_liquidity": ds.constant_bank_liquidity, "holding_liquidity": ds.constant_holding_liquidity}
+        assert f"{name}: {constant[name](panel).count()} constant series removed" in caplog.messages
+    elif name.endswith("quartile"):
+        counted = [int(m.split()[-2]) for m in caplog.messages if m.endswith(" banks")]
+        assert sum(counted) == ds.initial_bank_assets(panel).count()
