@@ -64,9 +64,14 @@ def bank_leverage_rows(panel: DataFrame) -> DataFrame:
     )
 
 
+def bank_leverage_series(panel: DataFrame) -> DataFrame:
+    """The rows of ``bank_leverage`` in no order, for work that aggregates them."""
+    return to_series(bank_leverage_rows(panel), "rssdid", "date", "leverage")
+
+
 def bank_leverage(panel: DataFrame) -> DataFrame:
     """Assets over equity per bank and report date; repeats and constant series stay."""
-    return sort_series(to_series(bank_leverage_rows(panel), "rssdid", "date", "leverage"))
+    return sort_series(bank_leverage_series(panel))
 
 
 def holding_totals(panel: DataFrame, measures: Sequence[str] = ("assets", "equity", "cash")) -> DataFrame:
@@ -93,11 +98,16 @@ def constant_bank_liquidity(panel: DataFrame) -> DataFrame:
     return constant_series(bank_liquidity_candidates(panel), "rssdid", "y")
 
 
-def bank_liquidity(panel: DataFrame) -> DataFrame:
-    """Cash over assets per bank and date, without constant series."""
+def bank_liquidity_series(panel: DataFrame) -> DataFrame:
+    """The rows of ``bank_liquidity`` in no order, for work that aggregates them."""
     rows = bank_liquidity_candidates(panel)
     kept = drop_constant_series(rows, constant_series(rows, "rssdid", "y"), "rssdid")
-    return sort_series(to_series(kept, "rssdid", "date", "y"))
+    return to_series(kept, "rssdid", "date", "y")
+
+
+def bank_liquidity(panel: DataFrame) -> DataFrame:
+    """Cash over assets per bank and date, without constant series."""
+    return sort_series(bank_liquidity_series(panel))
 
 
 def holding_liquidity_candidates(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:

@@ -187,17 +187,17 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leverage_cross_section_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date cross section of bank leverage computed from the staged panel."""
-    return profile.panel_cross_section(ds.bank_leverage(_panel(spark, tables_dir)))
+    return profile.panel_cross_section(ds.bank_leverage_series(_panel(spark, tables_dir)))
 
 
 def liquidity_cross_section_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date cross section of bank liquidity computed from the staged panel."""
-    return profile.panel_cross_section(ds.bank_liquidity(_panel(spark, tables_dir)))
+    return profile.panel_cross_section(ds.bank_liquidity_series(_panel(spark, tables_dir)))
 
 
 def leverage_histogram_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of bank leverage capped at 50, from the staged panel."""
-    return profile.leverage_histogram(ds.bank_leverage(_panel(spark, tables_dir)))
+    return profile.leverage_histogram(ds.bank_leverage_series(_panel(spark, tables_dir)))
 
 
 def panel_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,8 @@ def list_stata_files(folder: str) -> list[StataFile]:
     return found
 
 
-def _chunks(part: StataFile, chunk_rows: int) -> Iterator:
+def read_chunks(part: StataFile, chunk_rows: int, columns: Collection[str]) -> Iterator:
+    """The rows of one file in chunks, with those of ``columns`` that it has (if none, all it has)."""
     import pandas as pd
 
     filesystem, path = _filesystem(part.path)
@@ -85,7 +86,15 @@ def _chunks(part: StataFile, chunk_rows: int) -> Iterator:
                 convert_categoricals=False,
                 preserve_dtypes=True,
             ) as reader:
-                yield from reader
+                wanted = [name for name in reader.variable_labels() if name in columns] or None
+                while True:
+                    try:
+                        chunk = reader.read(chunk_rows, columns=wanted)
+                    except StopIteration:  # every row was read
+                        break
+                    if not len(chunk):
+                        break
+                    yield chunk
         finally:
             if archive is not None:
                 archive.close()
@@ -121,9 +130,8 @@ class StataReader(DataSourceReader):
         return list_stata_files(self.folder)
 
     def read(self, partition: StataFile):
-        for chunk in _chunks(partition, self.chunk_rows):
-            if len(chunk):
-                yield _to_batch(chunk, self.schema)
+        for chunk in read_chunks(partition, self.chunk_rows, self.schema.fieldNames()):
+            yield _to_batch(chunk, self.schema)
 
 
 class StataDataSource(DataSource):
@@ -147,6 +155,6 @@ def register(spark: SparkSession) -> None:
 
 
 def scan_stata(spark: SparkSession, folder: str, schema: StructType = FILING_SCHEMA) -> DataFrame:
-    """All rows of every Stata file in ``folder`` with the declared schema."""
+    """All rows of every Stata file in ``folder``; only the columns of ``schema`` are decoded."""
     register(spark)
     return spark.read.format("stata").schema(schema).load(folder)

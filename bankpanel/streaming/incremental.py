@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankpanel.operators.clean import to_series
 from bankpanel.plans import datasets as ds
 from bankpanel.plans import ingest
 from bankpanel.plans.profile import panel_cross_section
@@ -102,7 +101,7 @@ def stream_bank_leverage(
 ):
     """Emits bank leverage rows as staged filings arrive (append, exactly once)."""
     panel = _to_calendar_day(arriving(spark, source, STAGED_FILE_SCHEMA, files_per_batch), "date")
-    rows = to_series(ds.bank_leverage_rows(panel), "rssdid", "date", "leverage")
+    rows = ds.bank_leverage_series(panel)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).outputMode("append")
     return _run(writer.option("path", paths.output), available_now)
 
@@ -252,7 +251,7 @@ def _holding_totals(panel: DataFrame) -> DataFrame:
 HOLDING_TOTALS = KeyedRefresh(_holding_totals, ("bhcid", "date"), ("bhcid", "date"), by_date=True)
 HOLDING_LEVERAGE = KeyedRefresh(ds.holding_leverage, ("bhcid", "date"), ("unique_id", "ds"), by_date=True)
 CROSS_SECTION = KeyedRefresh(
-    lambda p: panel_cross_section(ds.bank_leverage(p)), ("date",), ("ds",), by_date=True
+    lambda p: panel_cross_section(ds.bank_leverage_series(p)), ("date",), ("ds",), by_date=True
 )
 BANK_LIQUIDITY = KeyedRefresh(ds.bank_liquidity, ("rssdid",), ("unique_id",))
 HOLDING_LIQUIDITY = KeyedRefresh(ds.holding_liquidity, ("bhcid",), ("unique_id",))

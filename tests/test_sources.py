@@ -12,10 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from bankpanel.sources.nanos import read_nanosecond_panel
 from bankpanel.sources.parquet import FILING_SCHEMA
-from bankpanel.sources.stata import scan_stata
+from bankpanel.sources.stata import list_stata_files, read_chunks, scan_stata
 
 NAN = float("nan")
 
@@ -90,3 +91,14 @@ def test_nanosecond_dates_in_any_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {"1": dt.date(1976, 3, 31), "2": None, "3": dt.date(2020, 12, 31)}
+
+
+def test_stata_scan_decodes_only_the_columns_of_its_schema(spark, tmp_path):
+    rows = pd.DataFrame({"rssdid": [1.0, 2.0, 3.0], "assets": [5.0, 6.0, 7.0], "cash": [1.0, 1.0, 2.0], "name": ["a", "b", "c"]})
+    rows.to_stata(tmp_path / "filings.dta", write_index=False)
+    (file,) = list_stata_files(str(tmp_path))
+    chunks = list(read_chunks(file, 2, ["cash", "rssdid", "absent"]))
+    assert [list(c.columns) for c in chunks] == [["rssdid", "cash"]] * 2
+    assert [len(c) for c in chunks] == [2, 1]
+    found = scan_stata(spark, str(tmp_path), StructType.fromDDL("cash double, absent string, rssdid long"))
+    assert sorted(map(tuple, found.collect())) == [(1.0, None, 1), (1.0, None, 2), (2.0, None, 3)]
