@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankpanel.llm.shared_contexts import covered, packed_spans, shared_contexts, spans_by_document, surrounding_groups
+from bankpanel.llm.shared_contexts import Surroundings, covered, packed_spans, shared_spans, starts_around
 from bankpanel.llm.suffix_order import suffix_order
 from bankpanel.llm.winnowing import mixed, slide
 
@@ -149,24 +149,23 @@ def _telling(columns: list[tuple], outward: range, rows: int) -> tuple[list[int]
 def _spans(passage: int):
     """What each range's places share with smaller documents."""
 
-    def run(batches):
-        for found in surrounding_groups(batches):
-            smallest = np.minimum.reduceat(found.ids, found.places)
-            # All of a surrounding is in its smallest document already.
-            before, after = found.before.copy(), found.length - found.before
-            later = found.ids > smallest[found.kind]
-            yield packed_spans(found.ids[later], (found.ats - before[found.kind])[later], (found.ats + after[found.kind])[later])
-            # There, it may share a part with smaller documents yet.
-            before[:], after[:] = 0, 0
-            for start, end in zip(found.anchors[:-1].tolist(), found.anchors[1:].tolist()):
-                documents = smallest[start:end].tolist()
-                if end - start > 1 and len(set(documents)) > 1:
-                    rows = [(int(found.before[k]), found.context(k), d) for k, d in enumerate(documents, start)]
-                    for k, reach in enumerate(reach_shared(rows, passage), start):
-                        if reach:
-                            before[k], after[k] = reach
-            some = ~later & (after[found.kind] > 0)
-            yield packed_spans(found.ids[some], (found.ats - before[found.kind])[some], (found.ats + after[found.kind])[some])
+    def run(found: Surroundings):
+        smallest = np.minimum.reduceat(found.ids, found.places)
+        # All of a surrounding is in its smallest document already.
+        before, after = found.before.copy(), found.length - found.before
+        later = found.ids > smallest[found.kind]
+        yield packed_spans(found.ids[later], (found.ats - before[found.kind])[later], (found.ats + after[found.kind])[later])
+        # There, it may share a part with smaller documents yet.
+        before[:], after[:] = 0, 0
+        for start, end in zip(found.anchors[:-1].tolist(), found.anchors[1:].tolist()):
+            documents = smallest[start:end].tolist()
+            if end - start > 1 and len(set(documents)) > 1:
+                rows = [(int(found.before[k]), found.context(k), d) for k, d in enumerate(documents, start)]
+                for k, reach in enumerate(reach_shared(rows, passage), start):
+                    if reach:
+                        before[k], after[k] = reach
+        some = ~later & (after[found.kind] > 0)
+        yield packed_spans(found.ids[some], (found.ats - before[found.kind])[some], (found.ats + after[found.kind])[some])
 
     return run
 
@@ -197,8 +196,11 @@ def remove_shared_passages(
             start = max(0, p - around)
             yield p - start, text[start : p + gram + around]
 
-    contexts = shared_contexts(read, byte_anchors(passage, gram), surroundings)
-    spans = spans_by_document(contexts.mapInArrow(_spans(passage), "id long, span long"))
+    def passages(text, places):
+        starts = starts_around(places, around, len(text) - passage)
+        return starts, (text[s : s + passage] for s in starts.tolist())
+
+    spans = shared_spans(read, byte_anchors(passage, gram), surroundings, passages, _spans(passage), passage, True, largest_group=1 << 62)
 
     def run(batches):
         for batch in batches:

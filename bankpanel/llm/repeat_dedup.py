@@ -5,6 +5,10 @@ that a passage's occurrences meet in one group (see ``shared_contexts``).  Each
 grown into a subtree, splitting by one more word at a time only where suffixes still agree.
 The inner nodes that lie deep enough, counting the words before the prefix on which
 their suffixes agree too, are the maximal repeats.
+
+Where a prefix is too common for one group, suffixes start at every place where a passage
+around it may begin, and their prefix is lengthened to the whole passage.  Those that agree
+in it are repeats, so they are only counted.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankpanel.llm.shared_contexts import covered, packed_spans, shared_contexts, spans_by_document, surrounding_groups
+from bankpanel.llm.shared_contexts import LARGEST_GROUP, Surroundings, covered, packed_spans, shared_spans, starts_around
 from bankpanel.llm.winnowing import gram_hashes, slide
 
 _BATCH_WORDS = 1 << 16
@@ -89,29 +93,29 @@ def maximal_repeats(suffixes: list[tuple[list[bytes], list[bytes]]], passage: in
 def _spans(passage: int, prefix: int):
     """What each range's places share with any other place."""
 
-    def run(batches):
-        for found in surrounding_groups(batches):
-            often = np.bincount(found.kind, minlength=len(found.before)) > 1
-            # A surrounding that stands in several places is a repeat as a whole.
-            before, after = np.where(often, found.before, 0), np.where(often, found.length, 0)
-            for start, end in zip(found.anchors[:-1].tolist(), found.anchors[1:].tolist()):
-                words = [found.context(k).split(b" ") for k in range(start, end)] if end - start > 1 or often[start] else []
-                if len(words) > 1 and not often[start:end].all():
-                    cut = found.before[start:end].tolist()
-                    for k, reach in enumerate(maximal_repeats([(w[:c][::-1], w[c:]) for w, c in zip(words, cut)], passage, prefix), start):
-                        if reach and not often[k]:
-                            before[k], after[k] = reach
-                for k, w in enumerate(words, start):
-                    if often[k]:
-                        after[k] = len(w) - before[k]
-            some = after[found.kind] > 0
-            yield packed_spans(found.ids[some], (found.ats - before[found.kind])[some], (found.ats + after[found.kind])[some])
+    def run(found: Surroundings):
+        often = np.bincount(found.kind, minlength=len(found.before)) > 1
+        # A surrounding that stands in several places is a repeat as a whole.
+        before, after = np.where(often, found.before, 0), np.where(often, found.length, 0)
+        for start, end in zip(found.anchors[:-1].tolist(), found.anchors[1:].tolist()):
+            words = [found.context(k).split(b" ") for k in range(start, end)] if end - start > 1 or often[start] else []
+            if len(words) > 1 and not often[start:end].all():
+                cut = found.before[start:end].tolist()
+                for k, reach in enumerate(maximal_repeats([(w[:c][::-1], w[c:]) for w, c in zip(words, cut)], passage, prefix), start):
+                    if reach and not often[k]:
+                        before[k], after[k] = reach
+            for k, w in enumerate(words, start):
+                if often[k]:
+                    after[k] = len(w) - before[k]
+        some = after[found.kind] > 0
+        yield packed_spans(found.ids[some], (found.ats - before[found.kind])[some], (found.ats + after[found.kind])[some])
 
     return run
 
 
 def remove_repeated_passages(
-    documents: DataFrame, passage: int = 35, prefix: int = 11, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, passage: int = 35, prefix: int = 11, id_col: str = "doc_id", text_col: str = "text",
+    largest_group: int = LARGEST_GROUP,
 ) -> DataFrame:
     """Each document without the words that a repeated run of ``passage`` words covers.
 
@@ -119,7 +123,8 @@ def remove_repeated_passages(
     every occurrence goes.  Words are what ASCII white space separates, unchanged.  Null
     texts have none.  Ids are whole numbers; those with a null count as one document, and
     what is found in one version of an id's text is removed from all.  Returns ``id_col``,
-    n_words, n_removed and kept (the other words, joined by one space).
+    n_words, n_removed and kept (the other words, joined by one space).  At most
+    ``largest_group`` suffixes are grown into one subtree.
     """
     missing = -(1 << 63)
     read = documents.select(
@@ -133,8 +138,12 @@ def remove_repeated_passages(
             start = max(0, p + prefix - passage)
             yield p - start, b" ".join(words[start : p + passage])
 
-    contexts = shared_contexts(read, word_anchors(passage, prefix), surroundings)
-    spans = spans_by_document(contexts.mapInArrow(_spans(passage, prefix), "id long, span long"))
+    def passages(text, places):
+        words = text.split()
+        starts = starts_around(places, passage - prefix, len(words) - passage)
+        return starts, (b" ".join(words[s : s + passage]) for s in starts.tolist())
+
+    spans = shared_spans(read, word_anchors(passage, prefix), surroundings, passages, _spans(passage, prefix), passage, False, largest_group)
 
     def run(batches):
         for batch in batches:

@@ -19,9 +19,10 @@ from bankpanel.llm.components import connected_components
 from bankpanel.llm.decontaminate import find_contamination, words_of
 from bankpanel.llm.main_text import extract_main_text, train_labeller
 from bankpanel.llm.packing import pack_documents
-from bankpanel.llm.passage_dedup import remove_shared_passages
+from bankpanel.llm.passage_dedup import byte_anchors, remove_shared_passages
 from bankpanel.llm.quality import score_quality, train_quality
 from bankpanel.llm.repeat_dedup import remove_repeated_passages
+from bankpanel.llm.shared_contexts import packed_spans, shared_spans, starts_around
 from bankpanel.llm.simhash import close_prints, fingerprint, near_duplicates
 from bankpanel.llm.suffix_order import suffix_order
 from bankpanel.llm.tokens import tokenizer_definition
@@ -69,7 +70,8 @@ def test_shared_byte_passages(documents):
     assert {k: (*v[:3], bytes(v[3])) for k, v in found.items()} == expected
 
 
-def test_repeated_word_passages(documents):
+@pytest.mark.parametrize("largest_group", [2000, 2, 0])
+def test_repeated_word_passages(documents, largest_group):
     split = [(t or "").encode().split() for t in texts()]
     count = Counter(tuple(w[at : at + 35]) for w in split for at in range(len(w) - 34))
     expected = {}
@@ -79,7 +81,29 @@ def test_repeated_word_passages(documents):
             if count[tuple(words[at : at + 35])] > 1:
                 gone[at : at + 35] = True
         expected[i] = (len(words), int(gone.sum()), b" ".join(cut(words, gone)).decode())
-    assert by_id(remove_repeated_passages(documents)) == expected
+    assert by_id(remove_repeated_passages(documents, largest_group=largest_group)) == expected
+
+
+def test_common_passages_do_not_meet_in_one_group(spark):
+    chance, line = random.Random(5), "the same line of more than fifty bytes in many texts"
+    rows = [(i, f"{chance.random()} {chance.random()} {line} {chance.random()} {chance.random()}".encode()) for i in range(400)]
+
+    def group_sizes(found):
+        sizes = np.diff(found.anchors)
+        yield packed_spans(np.full(len(sizes), -1), sizes, sizes)
+
+    def surroundings(text, places):
+        return ((min(p, 26), text[max(0, p - 26) : p + 50]) for p in places.tolist())
+
+    def passages(text, places):
+        starts = starts_around(places, 26, len(text) - 50)
+        return starts, [text[s : s + 50] for s in starts.tolist()]
+
+    found = by_id(shared_spans(spark.createDataFrame(rows, "id long, text binary"), byte_anchors(50, 24), surroundings, passages, group_sizes, 50, True, 100))
+    assert max((s >> 32 for s in found.pop(-1, ([],))[0]), default=0) <= 100
+    start = {i: t.index(line.encode()) for i, t in rows}
+    assert found.keys() == start.keys() - {0}
+    assert all(any(s >> 32 <= start[i] and s & 0xFFFFFFFF >= start[i] + len(line) for s in spans) for i, (spans,) in found.items())
 
 
 def test_suffix_order_equals_sorting():
