@@ -3,6 +3,7 @@
 A passage is removed from a document when a document with a smaller id holds it too.  The
 places that may share one meet in groups (see ``shared_contexts``); there a suffix array
 over the group's surroundings gives every place its longest matches with earlier documents.
+Groups too large for that are split by the passages themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankpanel.llm.shared_contexts import Surroundings, covered, packed_spans, shared_spans, starts_around
+from bankpanel.llm.shared_contexts import LARGEST_GROUP, Surroundings, covered, packed_spans, shared_spans, starts_around
 from bankpanel.llm.suffix_order import suffix_order
 from bankpanel.llm.winnowing import mixed, slide
 
@@ -172,7 +173,7 @@ def _spans(passage: int):
 
 def remove_shared_passages(
     documents: DataFrame, passage: int = 50, gram: int = 24, id_col: str = "doc_id", text_col: str = "text",
-    whole_characters: bool = False, carried: tuple[str, ...] = (),
+    whole_characters: bool = False, carried: tuple[str, ...] = (), largest_group: int = LARGEST_GROUP,
 ) -> DataFrame:
     """Each document without the bytes that any ``passage`` bytes shared with a smaller id cover.
 
@@ -182,6 +183,7 @@ def remove_shared_passages(
     is found in one version is removed from all.  With ``whole_characters`` the rest of a
     character that a passage cuts goes too.  Returns ``id_col``, n_bytes, n_removed, n_spans
     (runs of removed bytes), kept (the other bytes, joined) and the ``carried`` columns.
+    At most ``largest_group`` places are compared by one suffix array.
     """
     largest = (1 << 63) - 1
     read = documents.select(
@@ -200,7 +202,7 @@ def remove_shared_passages(
         starts = starts_around(places, around, len(text) - passage)
         return starts, (text[s : s + passage] for s in starts.tolist())
 
-    spans = shared_spans(read, byte_anchors(passage, gram), surroundings, passages, _spans(passage), passage, True, largest_group=1 << 62)
+    spans = shared_spans(read, byte_anchors(passage, gram), surroundings, passages, _spans(passage), passage, True, largest_group)
 
     def run(batches):
         for batch in batches:

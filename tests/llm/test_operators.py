@@ -57,7 +57,8 @@ def cut(parts, gone):
     return [p for p, g in zip(parts, gone) if not g]
 
 
-def test_shared_byte_passages(documents):
+@pytest.mark.parametrize("largest_group", [2000, 2, 0])
+def test_shared_byte_passages(documents, largest_group):
     seen, expected = {}, {}
     for i, text in enumerate(texts()):
         data = (text or "").encode()
@@ -66,7 +67,7 @@ def test_shared_byte_passages(documents):
             if seen.setdefault(data[at : at + 50], i) < i:
                 gone[at : at + 50] = True
         expected[i] = (len(data), int(gone.sum()), int(np.diff(np.r_[0, gone]).clip(0).sum()) if len(data) else 0, bytes(cut(data, gone)))
-    found = by_id(remove_shared_passages(documents))
+    found = by_id(remove_shared_passages(documents, largest_group=largest_group))
     assert {k: (*v[:3], bytes(v[3])) for k, v in found.items()} == expected
 
 
