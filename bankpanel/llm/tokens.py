@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 
 # Python splits at these, the tokenizers do not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
-# Latin text without combining marks, where lower case does not depend on the context.
-_NOT_LATIN = re.compile("[^\x00-įı-ɏ]")
+# Latin text without combining marks, where lower case is Latin too and does not depend on the context.
+_NOT_LATIN = re.compile("[^\x00-įı-ȹȻ-Ƚȿ-ɏ]")
 # The tokenizer's own pieces of such text in lower case, none of which shares a token with another.
-_PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ɏ]+|[0-9²³¹¼-¾]|[^\\sa-zªµºß-öø-ɏ0-9²³¹¼-¾]+")
+_PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ʯ]+|[0-9²³¹¼-¾]|[^\\sa-zªµºß-öø-ʯ0-9²³¹¼-¾]+")
 _REMEMBERED = 400_000
 _JOINED = 10_000
 _GROUP_CHARS = 1 << 20
@@ -31,6 +31,11 @@ class WordTokenizer:
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        # Taken out of a text before it is split or, if so defined, after it is in lower case.
+        self.added = [(token.content, token.normalized) for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _has_added(self, text: str) -> bool:
+        return any(token in text or normalized and token.lower() in text.lower() for token, normalized in self.added)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -59,7 +64,7 @@ class WordTokenizer:
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         parts, pieces, words = [], set(), set()
         for text in texts:
-            if _NOT_SPACE.search(text):
+            if _NOT_SPACE.search(text) or self._has_added(text):
                 parts.append(None)
             elif _NOT_LATIN.search(text):
                 parts.append(text.split())

@@ -25,7 +25,7 @@ from bankpanel.llm.repeat_dedup import remove_repeated_passages
 from bankpanel.llm.shared_contexts import packed_spans, shared_spans, starts_around
 from bankpanel.llm.simhash import close_prints, fingerprint, near_duplicates
 from bankpanel.llm.suffix_order import suffix_order
-from bankpanel.llm.tokens import tokenizer_definition
+from bankpanel.llm.tokens import WordTokenizer, tokenizer_definition
 from bankpanel.llm.toxicity import score_toxicity, train_toxicity
 from bankpanel.llm.url_rules import judge_urls
 
@@ -179,6 +179,14 @@ def test_packing_is_a_round_trip(documents):
             (at, len(ids[at : at + capacity]), zlib.crc32(ids[at : at + capacity].tobytes())) for at in range(0, len(ids), capacity)]
 
 
+def test_token_ids_equal_the_tokenizers():
+    # Made up: texts that name the tokenizer's own marks, and each Latin letter.
+    odd = ["one <|endoftext|> two", "<|startoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>", "文<|endoftext|>"] + [f"a{chr(c)}b {chr(c)}" for c in range(0x250)]
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in odd]
+    assert list(WordTokenizer(tokenizer_definition()).encode(odd)) == expected
+
+
 def test_nearest_vectors(spark):
     chance = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.round(v, 1)]) for i, v in enumerate(chance.normal(size=(200, 6)))]
