@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -28,25 +28,30 @@ TRAINING_ROWS = 6_000
 LONGEST_GRAM = 3
 # N-grams of fewer training documents are left out.
 LEAST_DOCUMENTS = 3
-# Characters of a token that its shape looks at, after runs of one kind are joined.
+# Longer shapes count as several, so that n-grams come back in other texts.
 _SHAPE_SIZE = 6
+# Longer tokens are read in pieces, as text without white space is a single token.
+_PIECE_SIZE = 64
 
 
 @lru_cache(maxsize=1 << 17)
-def shape(token: str) -> str:
-    """``Word,`` gives ``Aa,`` and ``WORD!!`` gives ``A!!``."""
-    token = token[:64]
+def shape(token: str) -> tuple[str, ...]:
+    """``Word,`` gives ``Aa,`` and ``WORD!!`` gives ``A!!``; a long shape comes in parts."""
     kind = "A" if token.isupper() else "Aa" if token[:1].isupper() else "a"
     letters = re.sub(r"[^\W\d_]+", kind, token)
-    return re.sub(r"\d+", "0", letters)[:_SHAPE_SIZE]
+    whole = re.sub(r"\d+", "0", letters)
+    return tuple(whole[i : i + _SHAPE_SIZE] for i in range(0, len(whole), _SHAPE_SIZE))
 
 
 def grams(text: str | None) -> set[tuple[str, ...]]:
     """The distinct shape n-grams of a text."""
     tokens = (text or "").split()
-    shapes = list(map(shape, tokens))
+    if max(map(len, tokens), default=0) > _PIECE_SIZE:
+        tokens = [t[i : i + _PIECE_SIZE] for t in tokens for i in range(0, len(t), _PIECE_SIZE)]
+    parts = list(map(shape, tokens))
     for i in [i for i, (a, b) in enumerate(zip(tokens, islice(tokens, 1, None)), 1) if a == b]:
-        shapes[i] = "="
+        parts[i] = ("=",)
+    shapes = list(chain.from_iterable(parts))
     found: set[tuple[str, ...]] = set(zip(shapes))
     for n in range(2, LONGEST_GRAM + 1):
         found.update(zip(*(islice(shapes, i, None) for i in range(n))))

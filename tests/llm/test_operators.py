@@ -20,7 +20,7 @@ from bankpanel.llm.decontaminate import find_contamination, words_of
 from bankpanel.llm.main_text import extract_main_text, train_labeller
 from bankpanel.llm.packing import pack_documents
 from bankpanel.llm.passage_dedup import byte_anchors, remove_shared_passages
-from bankpanel.llm.quality import score_quality, train_quality
+from bankpanel.llm.quality import grams, score_quality, train_quality
 from bankpanel.llm.repeat_dedup import remove_repeated_passages
 from bankpanel.llm.shared_contexts import packed_spans, shared_spans, starts_around
 from bankpanel.llm.simhash import close_prints, fingerprint, near_duplicates
@@ -223,6 +223,12 @@ def test_main_text(spark):
     assert found == [(1, "u", text), (1, "u", text), (2, None, ""), (3, "u", "")]
 
 
+def test_text_without_white_space_counts_whole():
+    start = "文" * 100
+    assert ("a!?",) in grams(f"{start}!?") and grams(f"{start}!?") != grams(start)
+    assert ("a,a;a:",) in grams("a,a;a:a|a") and ("a|a",) in grams("a,a;a:a|a")
+
+
 def test_classifiers_on_held_out_texts(spark):
     chance = random.Random(7)
     prose = lambda: ". ".join(" ".join(chance.choices(WORDS[:30], k=9)).capitalize() for _ in range(6))
