@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ _REPEATED = frozenset("p li dt dd tr td th option".split())
 # A tag or comment that the end of the page cuts off.
 _CUT_OFF = re.compile(r"<(?:[A-Za-z/?][^<>]*|!(?:--(?:(?!-->).)*|[^<>]*))\Z", re.DOTALL)
 _MARK = re.compile(r"[a-z]+")
+# Lists and tables, whose items do not end an item around them.
+_LISTS = ("ul", "ol", "dl", "table")
 # Elements nested deeper do not add to a block's path; their text is read all the same.
 _DEEPEST = 40
 
@@ -35,6 +38,8 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Where in ``open`` the elements of each tag are.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.parts: list[str] = []
         self.linked = self.in_link = 0
         self.unseen: str | None = None
@@ -49,14 +54,15 @@ class _Reader(HTMLParser):
             self.flush()
             if tag in _REPEATED:
                 self.leave(tag)
-            elif any(t == "p" for t, _ in self.open):
+            else:
                 self.leave("p")
         elif tag == "br":
             self.parts.append(" ")
-        if tag in EMPTY or len(self.open) >= _DEEPEST:
+        if tag in EMPTY:
             return
         self.in_link += tag == "a"
         marks = [f".{m}" for name, value in attrs if name in ("class", "id", "role") and value for m in _MARK.findall(value.lower())]
+        self.places[tag].append(len(self.open))
         self.open.append((tag, (tag, *marks[:8])))
 
     def handle_endtag(self, tag):
@@ -75,21 +81,22 @@ class _Reader(HTMLParser):
                 self.linked += len(data)
 
     def leave(self, tag):
-        for i in range(len(self.open) - 1, -1, -1):
-            found = self.open[i][0]
-            if found == tag:
-                self.in_link -= sum(t == "a" for t, _ in self.open[i:])
-                del self.open[i:]
-                return
-            # A list item does not end the one that a list inside it stands in.
-            if tag in _REPEATED and found in ("ul", "ol", "dl", "table"):
-                return
+        if not self.places[tag]:
+            return
+        last = self.places[tag][-1]
+        # A list item does not end the one that a list inside it stands in.
+        if tag in _REPEATED and any(self.places[t] and self.places[t][-1] > last for t in _LISTS):
+            return
+        for t, _ in self.open[last:]:
+            self.places[t].pop()
+            self.in_link -= t == "a"
+        del self.open[last:]
 
     def flush(self):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, tuple(m for _, marks in self.open for m in marks), self.linked))
+                self.blocks.append(Block(text, tuple(m for _, marks in self.open[:_DEEPEST] for m in marks), self.linked))
             self.parts, self.linked = [], 0
 
 

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from bankpanel.llm.bit_sliced import top_k
 from bankpanel.llm.components import connected_components
 from bankpanel.llm.decontaminate import find_contamination, words_of
+from bankpanel.llm.html_blocks import read_blocks
 from bankpanel.llm.main_text import extract_main_text, train_labeller
 from bankpanel.llm.packing import pack_documents
 from bankpanel.llm.passage_dedup import byte_anchors, remove_shared_passages
@@ -223,6 +224,12 @@ def test_main_text(spark):
     assert found == [(1, "u", text), (1, "u", text), (2, None, ""), (3, "u", "")]
 
 
+def test_blocks_after_deep_nesting_keep_their_marks():
+    deep = "<div>" * 60 + "<p>Deep." + "</div>" * 60
+    blocks = read_blocks(f"<article class=story>{deep}<p>After.</p></article><p>Out.")
+    assert [(b.text, b.path[:2]) for b in blocks] == [("Deep.", ("article", ".story")), ("After.", ("article", ".story")), ("Out.", ("p",))]
+
+
 def test_text_without_white_space_counts_whole():
     start = "文" * 100
     assert ("a!?",) in grams(f"{start}!?") and grams(f"{start}!?") != grams(start)
