@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from bankpanel.llm.bit_sliced import top_k
 from bankpanel.llm.decontaminate import find_contamination
+from bankpanel.llm.language_model import score_texts
 from bankpanel.llm.main_text import extract_main_text
 from bankpanel.llm.packing import pack_documents
 from bankpanel.llm.passage_dedup import remove_shared_passages
 from bankpanel.llm.quality import fit_quality, score_quality
 from bankpanel.llm.repeat_dedup import remove_repeated_passages
 from bankpanel.llm.simhash import near_duplicates
+from bankpanel.llm.token_alignment import align_tokenizers
 from bankpanel.llm.toxicity import fit_toxicity, score_toxicity
 from bankpanel.llm.url_rules import judge_urls
+from bankpanel.llm.whitening import whiten
 from bankpanel.sources.parquet import table_path
 
 # The address rules in force: verdict, host, path.
@@ -31,9 +34,9 @@ GOOD_FROM = 0.5
 TOXIC_FROM = 0.7
 
 
-def held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id", parts: int = 3, part: int = 1):
     """Whether a document is kept from training, to measure the models on."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,3 +107,20 @@ def deduplicated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 words that occur anywhere else."""
     found = remove_repeated_passages(table(spark, tables_dir, "documents"), passage=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens of two tokenizers line up, and how common their links are."""
+    return align_tokenizers(table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the four directions of largest variance, each scaled to variance one."""
+    return whiten(table(spark, tables_dir, "embeddings"), components=4)
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by a model, both from documents that are not held out."""
+    kept = held_out(parts=7, part=2)
+    found = score_texts(table(spark, tables_dir, "documents"), ~kept)
+    return found.select("doc_id", kept.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
