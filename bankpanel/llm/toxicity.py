@@ -10,9 +10,11 @@ blame and can be pointed out later.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,13 @@ BEGINNINGS = (4, 5, 6)
 # A feature is kept when its documents lean to one label by so many standard deviations.
 LEAST_EVIDENCE = 4.0
 _CACHED_WORDS = 1 << 18
+_HASHES = 1 << 22
 
 
-def features(word: str) -> set[str]:
+@lru_cache(maxsize=1 << 16)
+def features(word: str) -> frozenset[str]:
     """The word itself (marked by its end) and its beginnings."""
-    return {word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)}
+    return frozenset({word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)})
 
 
 @dataclass
@@ -75,34 +79,47 @@ class ToxicityModel:
         return float(1 - np.exp(clean)), max(found, default=(0, None), key=lambda f: f[0])[1]
 
 
-def train_toxicity(texts: Iterable[tuple[str, int]], penalty: float = 0.02, rounds: int = 300) -> ToxicityModel:
-    """Fits the model to (text, 0 or 1) pairs; with one class only, nothing is toxic."""
-    bags, labels = [], []
-    for text, label in texts:
-        parts = [set().union(*map(features, WORD.findall(s))) for s in SENTENCE_END.split(text.lower())]
-        bags.append([p for p in parts if p])
-        labels.append(label > 0)
-    y = np.array(labels, bool)
-    if not y.any() or y.all():
-        return ToxicityModel({}, -5.0)
+def _telling_features(texts: list[tuple[str, int]], toxic: np.ndarray) -> list[str]:
+    """Features whose documents lean to one label.
+
+    Most features occur once or twice and could not.  Counts of their hashes leave nearly
+    all of these out before any is kept by name, so memory follows the features that recur.
+    """
+
+    def of(text: str) -> set[str]:
+        return set().union(*map(features, set(WORD.findall(text.lower()))))
+
+    recurring = np.zeros(_HASHES, np.int32)
+    for text, _ in texts:
+        np.add.at(recurring, np.fromiter((hash(f) % _HASHES for f in of(text)), np.int64), 1)
     seen = [Counter(), Counter()]
-    for bag, label in zip(bags, y):
-        seen[int(label)].update(set().union(*bag))
-    share, kept = y.mean(), []
+    for (text, _), label in zip(texts, toxic):
+        seen[int(label)].update(f for f in of(text) if recurring[hash(f) % _HASHES] > 2)
+    share, kept = toxic.mean(), []
     for name in seen[0].keys() | seen[1].keys():
         total = seen[0][name] + seen[1][name]
         if abs(seen[1][name] - total * share) >= LEAST_EVIDENCE * np.sqrt(total * share * (1 - share)) and total > 2:
             kept.append(name)
+    return kept
+
+
+def train_toxicity(texts: Iterable[tuple[str, int]], penalty: float = 0.02, rounds: int = 300) -> ToxicityModel:
+    """Fits the model to (text, 0 or 1) pairs; with one class only, nothing is toxic."""
+    texts = list(texts)
+    y = np.array([label > 0 for _, label in texts], bool)
+    if not y.any() or y.all():
+        return ToxicityModel({}, -5.0)
+    kept = _telling_features(texts, y)
     place = {name: i for i, name in enumerate(sorted(kept))}
     # One entry per weighted feature of a sentence; sentences without any are clean.
-    entry_feature, entry_sentence, bag_of = [], [], []
-    for k, bag in enumerate(bags):
-        for part in bag:
-            if known := sorted(place[f] for f in part & place.keys()):
-                entry_feature += known
-                entry_sentence += [len(bag_of)] * len(known)
+    entry_feature, entry_sentence, bag_of = array("q"), array("q"), array("q")
+    for k, (text, _) in enumerate(texts):
+        for sentence in SENTENCE_END.split(text.lower()):
+            if known := sorted({place[f] for w in set(WORD.findall(sentence)) for f in features(w) & place.keys()}):
+                entry_feature.extend(known)
+                entry_sentence.extend([len(bag_of)] * len(known))
                 bag_of.append(k)
-    column, row, bag_of = np.array(entry_feature, int), np.array(entry_sentence, int), np.array(bag_of, int)
+    column, row, bag_of = (np.frombuffer(a, np.int64) if a else np.zeros(0, np.int64) for a in (entry_feature, entry_sentence, bag_of))
 
     weight, bias = np.zeros(len(place)), -2.0
     speed, bias_speed = np.full(len(place), 1e-8), 1e-8
