@@ -92,10 +92,12 @@ def equal_count_cohorts(
 
 
 def cumulative_share(
-    df: DataFrame, size: str = "initial_assets", entity: str = "rssdid", rank: str = "rank"
+    df: DataFrame, size: str = "initial_assets", entity: str = "rssdid", rank: str = "rank", within: Sequence[str] = ()
 ) -> DataFrame:
     """Running sum of sizes, smallest first and including the row, over the total.
 
+    With ``within``, each group of those columns is ordered and summed by itself.
+
     Adds ``rank`` (the position in that order), ``_n`` (the number of
     entities), ``cum_assets`` and ``cum_share`` (doubles), and the exact sums
     that ``value_share_label`` compares.  Tied sizes are not merged.
@@ -107,7 +109,7 @@ def cumulative_share(
         "_rest", F.coalesce(*((d - F.floor(d)).cast(T.DecimalType(25, 24)) for d in (fine, coarse)))
     )
     running = ordered_positions(
-        exact, order_by=[size, entity], running_sums=["_whole", "_rest"], position=rank, group_totals=True
+        exact, order_by=[size, entity], partition_by=within, running_sums=["_whole", "_rest"], position=rank, group_totals=True
     )
     cum = F.col("_whole_running").cast("double") + F.col("_rest_running").cast("double")
     total = F.col("_whole_total").cast("double") + F.col("_rest_total").cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpanel.plans import datasets as ds
-from bankpanel.plans import ingest, profile, refresh
+from bankpanel.plans import dynamics, ingest, profile, refresh
 from bankpanel.session import output_root
 from bankpanel.sources import read_bank_filings, read_series, read_staged_panel, table_path
 
@@ -132,6 +132,34 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit(_panel(spark, tables_dir))
 
 
+# ------------------------------------------------------------ changes over time
+
+
+def bank_parent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each bank belonged to which holding company."""
+    return dynamics.parent_history(_panel(spark, tables_dir))
+
+
+def leverage_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of system-wide leverage by staying, entering and leaving banks."""
+    return dynamics.leverage_change_drivers(_panel(spark, tables_dir))
+
+
+def leverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters missing inside a bank's leverage series."""
+    return dynamics.leverage_gaps(_panel(spark, tables_dir))
+
+
+def leverage_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of banks that change size quartile when cohorts are re-formed yearly."""
+    return dynamics.leverage_turnover(_panel(spark, tables_dir))
+
+
+def deposit_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concentration of deposits per report date, by ultimate owner."""
+    return dynamics.deposit_concentration(_panel(spark, tables_dir))
+
+
 # --------------------------------------------------------------------- profiles
 
 
