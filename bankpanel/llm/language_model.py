@@ -33,7 +33,7 @@ from bankpanel.llm.stored import stored
 from bankpanel.llm.worker_memory import forget
 
 # Classes of frequent words, words in each, and classes of other words by their endings.
-HEAD_CLASSES, MEMBERS, TAIL_CLASSES = 32, 128, 96
+HEAD_CLASSES, MEMBERS, TAIL_CLASSES = 32, 64, 96
 CLASSES, HEAD = HEAD_CLASSES + TAIL_CLASSES, HEAD_CLASSES * MEMBERS
 # Rows of each weight table.
 ROWS = 1 << 14
@@ -48,7 +48,7 @@ _LONGEST = 64
 _BATCH = 4096
 _START = HEAD + TAIL_CLASSES
 _COUNTED = 500_000
-_MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
+_MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -152,13 +152,11 @@ def context_rows(codes: np.ndarray, first: np.ndarray, about: np.ndarray | int =
     ``first`` marks the tokens that begin a text.  ``about`` makes rows of their own for
     each of its values.
     """
-    at = np.maximum.accumulate(np.where(first, np.arange(len(codes)), 0))
-    before = []
-    for back in (1, 2, 3, 4):
-        place = np.arange(len(codes)) - back
-        before.append(np.where(place >= at, codes[place], _START).astype(np.uint32))
-    last, second, third, fourth = before
-    features = [last * _MIX[0], (last * _MIX[1]) ^ (second * _MIX[2]), second * _MIX[2] + _MIX[4], third * _MIX[3] + _MIX[0], fourth * _MIX[4] + _MIX[1]]
+    last, second = np.full((2, len(codes)), _START, np.uint32)
+    last[1:], second[2:] = codes[:-1], codes[:-2]
+    starts = np.flatnonzero(first)
+    last[starts] = second[starts] = second[starts[starts + 1 < len(codes)] + 1] = _START
+    features = [last * _MIX[0], second * _MIX[2] + _MIX[1], (last * _MIX[1]) ^ (second * _MIX[2])]
     mixed = np.stack(features, 1) + (np.asarray(about, np.uint32) * _MIX[3]).reshape(-1, 1)
     mixed ^= mixed >> np.uint32(15)
     return ((mixed * _MIX[0]) >> np.uint32(32 - ROWS.bit_length() + 1)).astype(np.int64)
@@ -175,24 +173,25 @@ class Maxent:
     def _step(self, level: int, rows: np.ndarray, bias: np.ndarray, outcome: np.ndarray, rate: float) -> np.ndarray:
         """Log-probabilities of the outcomes; with a rate, the weights follow their gradient."""
         table, at = self.weights[level], np.arange(len(rows))
-        odds = bias + table[rows[:, 0]]
-        for k in range(1, rows.shape[1]):
-            odds += table[rows[:, k]]
+        odds = table.take(rows[:, 0], 0)
+        for row in rows.T[1:]:
+            odds += table.take(row, 0)
+        odds += bias
         odds -= odds.max(1, keepdims=True)
         right = odds[at, outcome]
         np.exp(odds, out=odds)
         sums = odds.sum(1)
         found = right - np.log(sums)
         if rate:
-            odds /= -sums[:, None]
+            odds *= (-1 / sums)[:, None]
             odds[at, outcome] += 1
-            flat = rows.ravel()
-            order = np.argsort(flat, kind="stable")
-            starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            touched = flat[order][starts]
-            slope = np.add.reduceat(odds[order // rows.shape[1]], starts, 0)
-            self.moved[level][touched] += np.square(slope).mean(1) * rows.shape[1]
-            table[touched] += (rate / np.sqrt(self.moved[level][touched]))[:, None] * slope
+            for row in rows.T:
+                order = np.argsort(row, kind="stable")
+                starts = np.flatnonzero(np.diff(row[order], prepend=-1))
+                touched, slope = row[order][starts], np.add.reduceat(odds.take(order, 0), starts, 0)
+                self.moved[level][touched] += np.einsum("ij,ij->i", slope, slope) * (rows.shape[1] / slope.shape[1])
+                slope *= (rate / np.sqrt(self.moved[level][touched]))[:, None]
+                table[touched] += slope
         return found
 
     def run(self, codes: np.ndarray, first: np.ndarray, rate: float = 0.0) -> np.ndarray:
@@ -204,7 +203,7 @@ class Maxent:
         for start in range(0, len(codes), _BATCH):
             part = slice(start, start + _BATCH)
             found[part] = self._step(0, rows[part], self.bias[0], kinds[part], rate)
-        rows, at = context_rows(codes, first, kinds)[frequent, :3], np.flatnonzero(frequent)
+        rows, at = context_rows(codes, first, kinds)[frequent, :2], np.flatnonzero(frequent)
         for start in range(0, len(at), _BATCH):
             part = at[start : start + _BATCH]
             found[part] += self._step(1, rows[start : start + _BATCH], self.bias[1][kinds[part]], codes[part] % MEMBERS, rate)
