@@ -48,6 +48,7 @@ _LONGEST = 64
 _BATCH = 4096
 _START = HEAD + TAIL_CLASSES
 _COUNTED = 500_000
+_FREQUENT = 24
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
@@ -162,6 +163,25 @@ def context_rows(codes: np.ndarray, first: np.ndarray, about: np.ndarray | int =
     return ((mixed * _MIX[0]) >> np.uint32(32 - ROWS.bit_length() + 1)).astype(np.int64)
 
 
+def _sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in ``row``, and for each the sum of its lines of ``values``.
+
+    Rare and very frequent rows, which are most, do not go through the slower general sum.
+    """
+    order = np.argsort(row, kind="stable")
+    starts = np.flatnonzero(np.diff(row[order], prepend=-1))
+    counts = np.diff(np.r_[starts, len(row)])
+    sums = values.take(order[starts], 0)
+    for i in np.flatnonzero(counts >= _FREQUENT).tolist():
+        lines = values.take(order[starts[i] : starts[i] + counts[i]], 0)
+        sums[i] = np.ones(len(lines), np.float32) @ lines
+    some = (counts > 1) & (counts < _FREQUENT)
+    if some.any():
+        sizes = counts[some]
+        sums[some] = np.add.reduceat(values.take(order[np.repeat(some, counts)], 0), np.cumsum(sizes) - sizes, 0)
+    return row[order[starts]], sums
+
+
 class Maxent:
     """Weights of both steps, and how far each row has moved so far."""
 
@@ -186,9 +206,7 @@ class Maxent:
             odds *= (-1 / sums)[:, None]
             odds[at, outcome] += 1
             for row in rows.T:
-                order = np.argsort(row, kind="stable")
-                starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-                touched, slope = row[order][starts], np.add.reduceat(odds.take(order, 0), starts, 0)
+                touched, slope = _sums_by_row(row, odds)
                 self.moved[level][touched] += np.einsum("ij,ij->i", slope, slope) * (rows.shape[1] / slope.shape[1])
                 slope *= (rate / np.sqrt(self.moved[level][touched]))[:, None]
                 table[touched] += slope
@@ -223,7 +241,7 @@ def _encoded(sent):
                 words = tokens_of(text.as_py())
                 place = np.fromiter(map(vocabulary.place.get, words, repeat(-1)), np.int64, len(words))
                 missing = np.flatnonzero(place < 0)
-                code = vocabulary.codes[place] if len(vocabulary.codes) else place
+                code = vocabulary.codes[place] if len(vocabulary.codes) else np.zeros(len(words), np.int64)
                 rare = [words[i] for i in missing.tolist()]
                 code[missing] = [HEAD + tail_class(w) for w in rare]
                 known, in_tail = place[place >= 0], code >= HEAD
