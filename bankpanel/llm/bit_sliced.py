@@ -150,6 +150,8 @@ def _search(k: int):
         index, key = None, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["size"] != row["q_size"]:
+                    continue
                 if row["ids"] != key:
                     key, index = row["ids"], BitSlices(*unpack(row["size"], row["ids"], row["vectors"]))
                 found = [(q, i, s) for q, v in zip(*unpack(row["size"], row["q_ids"], row["q_vectors"])) for i, s in index.best(int(q), v, k)]
@@ -166,20 +168,26 @@ def top_k(
     Components count as ``floor(256 * x)``.  A query meets every vector of its length but
     those with its own id.  Rows with a null id, a null vector, or a null or non-finite
     component take no part; empty vectors score zero with each other.  Scores beyond 64
-    bits are held at the largest ones.  Returns query_id, rank (from 1), vec_id and score.
+    bits are held at the largest ones.  A query id that is repeated is asked once, with the
+    smallest of its vectors; a repeated vector is found as often as it has rows.  Returns
+    query_id, rank (from 1), vec_id and score.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
 
-    def packed(df: DataFrame, rows: int) -> DataFrame:
-        usable = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
+    def usable(df: DataFrame) -> DataFrame:
+        return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
             F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-        parts = max(1, -(-usable.count() // rows))
-        return usable.repartition(parts).mapInArrow(_blocks(rows), "size int, ids binary, vectors binary").checkpoint()
 
-    index, asked = packed(vectors, INDEX_ROWS), packed(queries, QUERY_ROWS)
-    # Blocks of the given queries against blocks of the index, not rows against rows.
+    def packed(df: DataFrame, rows: int) -> DataFrame:
+        parts = max(1, -(-df.count() // rows))
+        return df.repartition(parts).mapInArrow(_blocks(rows), "size int, ids binary, vectors binary").checkpoint()
+
+    once = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    index, asked = packed(usable(vectors), INDEX_ROWS), packed(once, QUERY_ROWS)
+    # Blocks of the given queries against blocks of the index, not rows against rows.  Sizes
+    # are compared in the search: as a condition here they would be a join key that all share.
     pairs = index.crossJoin(asked.select(F.col("size").alias("q_size"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")))
-    found = pairs.where("size = q_size").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

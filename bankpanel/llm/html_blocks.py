@@ -21,14 +21,12 @@ _CUT_OFF = re.compile(r"<(?:[A-Za-z/?][^<>]*|!(?:--(?:(?!-->).)*|[^<>]*))\Z", re
 _MARK = re.compile(r"[a-z]+")
 # Lists and tables, whose items do not end an item around them.
 _LISTS = ("ul", "ol", "dl", "table")
-# Elements nested deeper do not add to a block's path; their text is read all the same.
-_DEEPEST = 40
 
 
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]
-    """Tags, and class and id words marked with a dot, from the page down to the block."""
+    """Distinct tags, and class and id words marked with a dot, from the page down to the block."""
     linked: int
     """Characters that stand in links."""
 
@@ -63,7 +61,10 @@ class _Reader(HTMLParser):
         self.in_link += tag == "a"
         marks = [f".{m}" for name, value in attrs if name in ("class", "id", "role") and value for m in _MARK.findall(value.lower())]
         self.places[tag].append(len(self.open))
-        self.open.append((tag, (tag, *marks[:8])))
+        # Elements that add nothing share the path of the one around them, however deep they are.
+        around = self.open[-1][1] if self.open else ()
+        new = dict.fromkeys(m for m in (tag, *marks) if m not in around)
+        self.open.append((tag, (*around, *new) if new else around))
 
     def handle_endtag(self, tag):
         if self.unseen:
@@ -96,7 +97,7 @@ class _Reader(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, tuple(m for _, marks in self.open[:_DEEPEST] for m in marks), self.linked))
+                self.blocks.append(Block(text, self.open[-1][1] if self.open else (), self.linked))
             self.parts, self.linked = [], 0
 
 

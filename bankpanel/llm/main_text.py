@@ -175,8 +175,11 @@ def train_labeller(words: list[str], examples: int = EXAMPLES, seed: int = 0) ->
 
 def page_words(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> list[str]:
     """Words of a few pages (those with the smallest hashes of their ids), to fill example pages with."""
-    chosen = pages.where(F.col(html_col).isNotNull()).orderBy(F.xxhash64(id_col), html_col).limit(WORD_PAGES)
-    texts = chosen.select(F.substring(F.regexp_replace(html_col, "<[^>]*>", " "), 1, 5000).alias("text")).collect()
+    # Ids alone are ordered, so that no task or the driver gathers whole pages.
+    filled = pages.where(F.col(html_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
+    chosen = filled.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(WORD_PAGES)
+    text = F.substring(F.regexp_replace("html", "<[^>]*>", " "), 1, 5000)
+    texts = filled.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min(text).alias("text")).collect()
     return sorted({w for r in texts for w in re.findall(r"[^\W\d_]+[,.]?", r["text"])})
 
 

@@ -188,6 +188,13 @@ def test_token_ids_equal_the_tokenizers():
     assert list(WordTokenizer(tokenizer_definition()).encode(odd)) == expected
 
 
+def test_repeated_vectors_and_ties(spark):
+    rows = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (7, [2.0, 5.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (9, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = sorted(map(tuple, top_k(df, df.where("vec_id = 50"), k=3).collect()))
+    assert found == [(50, 1, 3, 131072), (50, 2, 3, 131072), (50, 3, 7, 131072)]
+
+
 def test_nearest_vectors(spark):
     chance = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.round(v, 1)]) for i, v in enumerate(chance.normal(size=(200, 6)))]
@@ -224,6 +231,15 @@ def test_main_text(spark):
     assert found == [(1, "u", text), (1, "u", text), (2, None, ""), (3, "u", "")]
 
 
+def test_main_text_of_deep_and_many_classed_pages(spark):
+    deep = "<div>" * 45 + "<article><h1>Title of it</h1><p>The first of some sentences, in a row.<p>And one more sentence.</article>" + "</div>" * 45
+    comments = "<article><p>The first of some sentences, in a row.</article><div class='a b c d e f g h comments'><p>I liked this a lot, thank you.</p></div>"
+    pages = spark.createDataFrame([(1, "u", f"<body>{deep}"), (2, "u", f"<body>{comments}")], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages, train_labeller(WORDS, examples=600)).collect()}
+    assert found[1] == "Title of it\nThe first of some sentences, in a row.\nAnd one more sentence."
+    assert found[2] == "The first of some sentences, in a row."
+
+
 def test_blocks_after_deep_nesting_keep_their_marks():
     deep = "<div>" * 60 + "<p>Deep." + "</div>" * 60
     blocks = read_blocks(f"<article class=story>{deep}<p>After.</p></article><p>Out.")
