@@ -24,6 +24,8 @@ from bankpanel.plans.audit import quartile_audit, ratio_audit
 from bankpanel.plans.ingest import stage_filings
 from bankpanel.session import new_run_id
 from bankpanel.sources import read_committed, read_staged_panel, write_committed
+from bankpanel.sources.stata import scan_stata, unpack_archives
+from bankpanel.sources.store import remove_own
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +81,20 @@ def stage_panel(filings: DataFrame, out_dir: str, run_id: str | None = None) ->
     return read_staged_panel(filings.sparkSession, _latest(filings.sparkSession, out_dir, STAGED_PANEL))
 
 
+def stage_archives(spark: SparkSession, folder: str, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Writes the staged panel from the zipped Stata files in ``folder`` and returns it as written.
+
+    The archives are unpacked first, as only plain files can be read by many tasks; that
+    copy goes once the panel is written.
+    """
+    unpacked = f"{out_dir.rstrip('/')}/unpacked-{new_run_id()}"
+    try:
+        unpack_archives(spark, folder, unpacked)
+        return stage_panel(scan_stata(spark, unpacked), out_dir, run_id)
+    finally:
+        remove_own(spark, unpacked)
+
+
 def _latest(spark: SparkSession, out_dir: str, name: str) -> str:
     from bankpanel.sources.store import latest_commit
 

@@ -1,10 +1,12 @@
 """Committed outputs: each run writes a new folder and then records a commit.
 
-A job never deletes earlier output.  It writes its result to
+A job never deletes the output of earlier ones.  It writes its result to
 ``<root>/<name>/runs/<run_id>`` and, once that write has succeeded, adds
 ``<root>/<name>/commits/<run_id>``.  Readers take the newest commit, so a run
 that stops part way leaves nothing visible, and a rerun replaces the published
-result with a new, complete copy.
+result with a new, complete copy.  A write that fails removes its own files;
+``stale_runs`` lists what killed and replaced runs have left, for whoever owns
+the storage to delete.
 """
 
 from __future__ import annotations
@@ -15,6 +17,12 @@ from pyspark.sql import functions as F
 from bankpanel.session import new_run_id
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the running job has itself created, if it is there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def write_committed(
     df: DataFrame,
     root: str,
@@ -31,16 +39,37 @@ def write_committed(
     run_id = run_id or new_run_id()
     base = f"{root.rstrip('/')}/{name}"
     data_path = data_path or f"{base}/runs/{run_id}"
+    spark = df.sparkSession
+    if _exists(spark, data_path):
+        raise FileExistsError(data_path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(data_path)
-    spark = df.sparkSession
+    try:
+        writer.parquet(data_path)
+    except BaseException:
+        remove_own(spark, data_path)
+        raise
     commit = spark.createDataFrame([(run_id, data_path)], "run_id string, path string")
     commit.coalesce(1).write.mode("errorifexists").json(f"{base}/commits/{run_id}")
     return data_path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def stale_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Run folders of output ``name`` other than that of its newest commit: killed or replaced runs."""
+    runs = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/runs")
+    files, current = runs.getFileSystem(spark._jsc.hadoopConfiguration()), latest_commit(spark, root, name)
+    if not files.exists(runs):
+        return []
+    kept = current.rstrip("/").rsplit("/", 1)[-1] if current else None
+    return sorted(s.getPath().toString() for s in files.listStatus(runs) if s.getPath().getName() != kept)
+
+
 def latest_commit(spark: SparkSession, root: str, name: str) -> str | None:
     """Data folder of the newest commit of output ``name``, or None."""
     base = f"{root.rstrip('/')}/{name}"
