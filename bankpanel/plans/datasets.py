@@ -249,6 +249,21 @@ def _labelled(panel: DataFrame, cohorts: DataFrame) -> DataFrame:
     return attach_cohort(clean_leverage(panel), cohorts, "rssdid")
 
 
+def holding_leverage_rows(panel: DataFrame) -> DataFrame:
+    """The rows of ``holding_leverage`` with their summed assets: ``bhcid, date, leverage, assets``."""
+    sums = holding_totals(panel, ("assets", "equity"))
+    valid = with_ratio(sums.where(leverage_guard()), "assets", "equity", "leverage")
+    kept = drop_non_finite(drop_placeholder(valid, "bhcid", PLACEHOLDER_PARENT), "leverage")
+    return kept.select("bhcid", "date", "leverage", "assets")
+
+
+def holding_cohorts(rows: DataFrame) -> DataFrame:
+    """Both quartile labels per holding company, by its assets on its first date: ``bhcid, ew_quartile, vw_quartile``."""
+    first = first_observation(rows, "bhcid", "date", "assets").select("bhcid", "initial_assets")
+    shares = cumulative_share(first, "initial_assets", "bhcid")
+    return shares.select("bhcid", equal_count_label("rank", "_n").alias("ew_quartile"), value_share_label().alias("vw_quartile"))
+
+
 # ------------------------------------------------------------------ chart tables
 
 

@@ -58,6 +58,11 @@ def leverage_by_value_quartile(spark: SparkSession, tables_dir: str) -> DataFram
     return refresh.publish_quartile_dataset(_panel(spark, tables_dir), output_root(spark), "leverage_vw_quartile")
 
 
+def holding_cohort_leverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the leverage of holding companies within equal-count and asset-share size quartiles."""
+    return refresh.publish_holding_quartiles(_panel(spark, tables_dir), output_root(spark))
+
+
 # ---------------------------------------------------------- intermediate tables
 
 

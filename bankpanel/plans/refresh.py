@@ -144,9 +144,29 @@ def publish_quartile_dataset(panel: DataFrame, out_dir: str, name: str, run_id:
     return sort_series(read_committed(spark, out_dir, name))
 
 
-def _report_sizes(sizes: DataFrame) -> None:
+def _report_sizes(sizes: DataFrame, members: str = "banks") -> None:
     for row in sizes.orderBy("scheme", "position").collect():  # at most 8 rows
-        log.info("%s %s: %d banks", row["scheme"], row["quartile"], row["banks"])
+        log.info("%s %s: %d %s", row["scheme"], row["quartile"], row["banks"], members)
+
+
+def publish_holding_quartiles(panel: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Writes the equal-count and asset-share quartile leverage of holding companies; returns both.
+
+    The consolidated rows and the cohorts are written first, so that both datasets share them.
+    """
+    spark, run_id = panel.sparkSession, run_id or new_run_id()
+    write_committed(ds.holding_leverage_rows(panel), out_dir, "holding_leverage_rows", run_id)
+    rows = read_committed(spark, out_dir, "holding_leverage_rows")
+    write_committed(ds.holding_cohorts(rows), out_dir, "holding_cohorts", run_id)
+    cohorts = read_committed(spark, out_dir, "holding_cohorts")
+    labelled = ds.attach_cohort(rows, cohorts, "bhcid")
+    built = {
+        "holding_leverage_ew_quartile": ds.leverage_by_count_quartile(panel, labelled),
+        "holding_leverage_vw_quartile": ds.leverage_by_value_quartile(panel, labelled),
+    }
+    _write_all(built, out_dir, run_id)
+    _report_sizes(ds.cohort_sizes(cohorts), "holding companies")
+    return _union({name: read_committed(spark, out_dir, name) for name in built}).drop("dataset")
 
 
 def publish_quartile_datasets(panel: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
