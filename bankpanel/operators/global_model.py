@@ -52,14 +52,14 @@ def _prepared(series: DataFrame, keys: Sequence[str], lags: int, holdout: int) -
 
 def fit_global_model(
     series: DataFrame,
-    datasets: Sequence[str],
+    datasets: Sequence[str] | None = None,
     keys: Sequence[str] = SERIES_KEYS,
     lags: int = LAGS,
     holdout: int = 0,
     reg: float = 1e-4,
     mean_reversion: bool = False,
 ) -> list[float]:
-    """Fits one model to all series of ``datasets``; returns ``[bias, gap, lag1..lagN]``.
+    """Fits one model to all series of ``datasets`` (all without); returns ``[bias, gap, lag1..lagN]``.
 
     The fit is solved from its sufficient statistics: one aggregation sums
     ``x x'`` and ``x y`` over every training window (partial sums are combined
@@ -68,7 +68,7 @@ def fit_global_model(
     """
     rows = _prepared(series, keys, lags, holdout)
     usable = F.col("_train") & (F.col("_weight") > 0) & F.col(f"_dz{lags}").isNotNull()
-    windows = rows.where(usable & F.col("dataset").isin(list(datasets)))
+    windows = rows.where(usable if datasets is None else usable & F.col("dataset").isin(list(datasets)))
     inputs = [F.lit(1.0), *([F.col("_gap")] if mean_reversion else []), *(F.col(f"_dz{k}") for k in range(1, lags + 1))]
     width, weight, target = len(inputs), F.col("_weight"), F.col("_dz")
     sums = windows.agg(
@@ -89,7 +89,7 @@ def fit_global_model(
 
 def global_forecast(
     series: DataFrame,
-    datasets: Sequence[str],
+    datasets: Sequence[str] | None = None,
     keys: Sequence[str] = SERIES_KEYS,
     lags: int = LAGS,
     horizon: int = HORIZON,

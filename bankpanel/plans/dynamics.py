@@ -65,7 +65,7 @@ def leverage_change_drivers(panel: DataFrame) -> DataFrame:
     )
 
 
-def _quarter(date: str) -> F.Column:
+def quarter_number(date: str) -> F.Column:
     """Quarters since year 0."""
     return F.year(date) * 4 + F.quarter(date) - 1
 
@@ -77,7 +77,7 @@ def leverage_gaps(panel: DataFrame) -> DataFrame:
     above zero, all of them were rejected.
     """
     clean = leverage_guard() & is_finite(ratio("assets", "equity"))
-    quarters = panel.where(F.col("rssdid").isNotNull() & F.col("date").isNotNull()).groupBy("rssdid", _quarter("date").alias("quarter")).agg(
+    quarters = panel.where(F.col("rssdid").isNotNull() & F.col("date").isNotNull()).groupBy("rssdid", quarter_number("date").alias("quarter")).agg(
         F.count(F.lit(1)).alias("filings"), F.coalesce(F.bool_or(clean), F.lit(False)).alias("in_series"))
     series = quarters.where("in_series").select("rssdid", "quarter", F.lead("quarter").over(Window.partitionBy("rssdid").orderBy("quarter")).alias("next"))
     missing = series.where("next > quarter + 1").select("rssdid", F.explode(F.sequence(F.col("quarter") + 1, F.col("next") - 1)).alias("quarter"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpanel.plans import datasets as ds
-from bankpanel.plans import dynamics, ingest, profile, refresh
+from bankpanel.plans import dynamics, ingest, lifecycle, profile, refresh
 from bankpanel.session import output_root
 from bankpanel.sources import read_bank_filings, read_series, read_staged_panel, table_path
 
@@ -165,6 +165,21 @@ def deposit_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dynamics.deposit_concentration(_panel(spark, tables_dir))
 
 
+def bank_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long banks of each size quartile keep filing."""
+    return lifecycle.bank_survival(_panel(spark, tables_dir))
+
+
+def acquisition_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leverage of banks before and after they join another holding company."""
+    return lifecycle.acquisition_event_study(_panel(spark, tables_dir))
+
+
+def entity_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A name and lifespan for every bank and holding company."""
+    return lifecycle.entity_directory(_panel(spark, tables_dir))
+
+
 # --------------------------------------------------------------------- profiles
 
 
@@ -341,3 +356,10 @@ def global_leverage_forecaster(spark: SparkSession, tables_dir: str) -> DataFram
     from bankpanel.operators.global_model import global_forecast
 
     return global_forecast(_series(spark, tables_dir), ds.RATIO_DATASETS)
+
+
+def forecast_accuracy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out errors of the naive, smoothing and global forecasters per dataset."""
+    from bankpanel.plans.accuracy import forecast_accuracy
+
+    return forecast_accuracy(_series(spark, tables_dir))
