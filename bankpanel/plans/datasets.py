@@ -81,7 +81,11 @@ def holding_totals(panel: DataFrame, measures: Sequence[str] = ("assets", "equit
 
 def holding_leverage(panel: DataFrame) -> DataFrame:
     """Summed assets over summed equity per holding company and date, without "0"."""
-    sums = holding_totals(panel, ("assets", "equity"))
+    return holding_leverage_of(holding_totals(panel, ("assets", "equity")))
+
+
+def holding_leverage_of(sums: DataFrame) -> DataFrame:
+    """``holding_leverage`` from the sums of each company and date."""
     valid = with_ratio(sums.where(leverage_guard()), "assets", "equity", "y")
     kept = drop_non_finite(drop_placeholder(valid, "bhcid", PLACEHOLDER_PARENT), "y")
     return sort_series(to_series(kept, "bhcid", "date", "y"))
@@ -100,7 +104,11 @@ def constant_bank_liquidity(panel: DataFrame) -> DataFrame:
 
 def bank_liquidity_series(panel: DataFrame) -> DataFrame:
     """The rows of ``bank_liquidity`` in no order, for work that aggregates them."""
-    rows = bank_liquidity_candidates(panel)
+    return bank_liquidity_of(bank_liquidity_candidates(panel))
+
+
+def bank_liquidity_of(rows: DataFrame) -> DataFrame:
+    """``bank_liquidity_series`` from its clean rows, constant series included."""
     kept = drop_constant_series(rows, constant_series(rows, "rssdid", "y"), "rssdid")
     return to_series(kept, "rssdid", "date", "y")
 
@@ -110,12 +118,8 @@ def bank_liquidity(panel: DataFrame) -> DataFrame:
     return sort_series(bank_liquidity_series(panel))
 
 
-def holding_liquidity_candidates(panel: DataFrame, sums: DataFrame | None = None) -> DataFrame:
-    """Holding liquidity rows before constant series are removed: ``bhcid, date, y``.
-
-    ``sums`` may pass holding totals already built from ``panel``.
-    """
-    sums = sums if sums is not None else holding_totals(panel, ("cash", "assets"))
+def holding_liquidity_candidates(sums: DataFrame) -> DataFrame:
+    """Liquidity rows from holding totals, before constant series are removed: ``bhcid, date, y``."""
     valid = with_ratio(sums.where(liquidity_guard()), "cash", "assets", "y")
     kept = drop_non_finite(drop_placeholder(valid, "bhcid", PLACEHOLDER_PARENT), "y")
     return kept.select("bhcid", "date", "y")
@@ -123,12 +127,17 @@ def holding_liquidity_candidates(panel: DataFrame, sums: DataFrame | None = None
 
 def constant_holding_liquidity(panel: DataFrame) -> DataFrame:
     """Holding companies whose liquidity series has at least two rows, all equal."""
-    return constant_series(holding_liquidity_candidates(panel), "bhcid", "y")
+    return constant_series(holding_liquidity_candidates(holding_totals(panel, ("cash", "assets"))), "bhcid", "y")
 
 
 def holding_liquidity(panel: DataFrame) -> DataFrame:
     """Summed cash over summed assets per holding company, without constant series."""
-    rows = holding_liquidity_candidates(panel)
+    return holding_liquidity_of(holding_totals(panel, ("cash", "assets")))
+
+
+def holding_liquidity_of(sums: DataFrame) -> DataFrame:
+    """``holding_liquidity`` from the sums of each company and date."""
+    rows = holding_liquidity_candidates(sums)
     kept = drop_constant_series(rows, constant_series(rows, "bhcid", "y"), "bhcid")
     return sort_series(to_series(kept, "bhcid", "date", "y"))
 

@@ -60,14 +60,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what a folder holds; none if it does not exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in files.listStatus(place)] if files.exists(place) else []
+
+
 def stale_runs(spark: SparkSession, root: str, name: str) -> list[str]:
     """Run folders of output ``name`` other than that of its newest commit: killed or replaced runs."""
-    runs = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/runs")
-    files, current = runs.getFileSystem(spark._jsc.hadoopConfiguration()), latest_commit(spark, root, name)
-    if not files.exists(runs):
-        return []
+    current = latest_commit(spark, root, name)
     kept = current.rstrip("/").rsplit("/", 1)[-1] if current else None
-    return sorted(s.getPath().toString() for s in files.listStatus(runs) if s.getPath().getName() != kept)
+    return sorted(run for run in list_folder(spark, f"{root.rstrip('/')}/{name}/runs") if run.rsplit("/", 1)[-1] != kept)
 
 
 def latest_commit(spark: SparkSession, root: str, name: str) -> str | None:

@@ -4,15 +4,16 @@ Stateless jobs (normalising raw filings, emitting bank leverage rows) are plain
 streaming projections written to Spark's file sink, which is exactly-once
 through its own commit log.
 
-Jobs whose rows depend on other filings (holding sums, per-date statistics,
-whole-history constancy, cohorts) use ``foreachBatch``:
+Jobs whose rows depend on other filings and cannot be merged from partial results
+(distinct banks, medians, cohorts) use ``foreachBatch``; ``streaming.merged`` has those
+that can:
 
 1. The micro-batch is committed once to an *arrived* store
    (``<state>/arrived``), keyed by the batch id, so a replayed batch after a
    restart is recognised and not added twice.  The store is one table
    partitioned by batch, run and report day, so jobs keyed by date reread only
    the days a batch touches.
-2. The keys the batch touches (a holding company and date, a date, a bank, or
+2. The keys the batch touches (a holding company and date, a date, or
    everything for cohorts) are recomputed from all arrived rows with the same
    batch operators the published datasets use, so the result always equals
    the batch result over what has arrived.  No late filing is dropped: there
@@ -249,11 +250,8 @@ def _holding_totals(panel: DataFrame) -> DataFrame:
 
 
 HOLDING_TOTALS = KeyedRefresh(_holding_totals, ("bhcid", "date"), ("bhcid", "date"), by_date=True)
-HOLDING_LEVERAGE = KeyedRefresh(ds.holding_leverage, ("bhcid", "date"), ("unique_id", "ds"), by_date=True)
 CROSS_SECTION = KeyedRefresh(
     lambda p: panel_cross_section(ds.bank_leverage_series(p)), ("date",), ("ds",), by_date=True
 )
-BANK_LIQUIDITY = KeyedRefresh(ds.bank_liquidity, ("rssdid",), ("unique_id",))
-HOLDING_LIQUIDITY = KeyedRefresh(ds.holding_liquidity, ("bhcid",), ("unique_id",))
 COUNT_QUARTILE = KeyedRefresh(ds.leverage_by_count_quartile, (), ())
 VALUE_QUARTILE = KeyedRefresh(ds.leverage_by_value_quartile, (), ())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bankpanel.plans import datasets as ds
 from bankpanel.sources import read_staged_panel, table_path
 from bankpanel.streaming import incremental as inc
+from bankpanel.streaming import merged
 from tests.compare import assert_same_collected
 from tests.conftest import data_dir
 
@@ -37,12 +38,9 @@ def _same(a, b):
     "spec,batch",
     [
         (inc.HOLDING_TOTALS, lambda p: inc._holding_totals(p)),
-        (inc.HOLDING_LEVERAGE, ds.holding_leverage),
-        (inc.BANK_LIQUIDITY, ds.bank_liquidity),
-        (inc.HOLDING_LIQUIDITY, ds.holding_liquidity),
         (inc.VALUE_QUARTILE, ds.leverage_by_value_quartile),
     ],
-    ids=["holding_totals", "holding_leverage", "bank_liquidity", "holding_liquidity", "value_quartile"],
+    ids=["holding_totals", "value_quartile"],
 )
 def test_keyed_stream_survives_restart(spark, arrivals, spec, batch):
     root = tempfile.mkdtemp(prefix="stream-")
@@ -59,6 +57,40 @@ def test_keyed_stream_survives_restart(spark, arrivals, spec, batch):
     _same(got.select(*batch(panel).columns), batch(panel))
 
 
+@pytest.mark.parametrize(
+    "series,batch",
+    [(merged.HOLDING_LEVERAGE, ds.holding_leverage), (merged.BANK_LIQUIDITY, ds.bank_liquidity), (merged.HOLDING_LIQUIDITY, ds.holding_liquidity)],
+    ids=["holding_leverage", "bank_liquidity", "holding_liquidity"],
+)
+def test_merged_stream_equals_batch_after_each_arrival(spark, arrivals, series, batch):
+    root = tempfile.mkdtemp(prefix="stream-")
+    incoming = os.path.join(root, "incoming")
+    paths = merged.StreamPaths(root, "job")
+    for i in range(CHUNKS):
+        _write_chunk(arrivals, incoming, i)
+        merged.stream_merged(spark, f"{incoming}/arrival-*", paths, series, compact_after=2)
+        arrived = read_staged_panel(spark, f"{incoming}/arrival-*")
+        _same(merged.read_merged(spark, paths, series).select(*batch(arrived).columns), batch(arrived))
+    # Three partial results have become one, and the last batch has added another.
+    assert len(merged._newest(spark, paths)[1]) == 2
+
+
+def test_merged_stream_counts_a_replayed_batch_once(spark, arrivals):
+    root = tempfile.mkdtemp(prefix="stream-")
+    incoming = os.path.join(root, "incoming")
+    _write_chunk(arrivals, incoming, 0)
+    first = merged.StreamPaths(root, "job")
+    merged.stream_merged(spark, f"{incoming}/arrival-*", first, merged.HOLDING_LEVERAGE)
+    before = merged._newest(spark, first)
+    # Without its own progress folder the stream sends the same batch again, as after a crash.
+    class Replayed(merged.StreamPaths):
+        checkpoint = f"{root}/fresh"
+
+    again = Replayed(root, "job")
+    merged.stream_merged(spark, f"{incoming}/arrival-*", again, merged.HOLDING_LEVERAGE)
+    assert merged._newest(spark, again) == before
+
+
 def test_leverage_stream_appends_each_filing_once(spark, arrivals):
     root = tempfile.mkdtemp(prefix="stream-")
     incoming = os.path.join(root, "incoming")
