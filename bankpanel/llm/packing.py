@@ -2,8 +2,10 @@
 
 A solution is a set of filled sequences.  Crossover injects another solution's
 best-filled sequences whole, removes the sequences that now hold a document twice, and
-puts their other documents back by best fit.  Documents are dealt into blocks; several
-islands evolve solutions of each block in parallel and pass their best one on.
+puts their other documents back by best fit: first in the pairs that fill a sequence best,
+then one by one.  Documents are dealt into blocks; several islands evolve solutions of each
+block in parallel and pass their best one on.  A block is done once it needs no more
+sequences than a lower bound says.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ BLOCK_ITEMS = 16_384
 ISLANDS = 2
 POPULATION = 4
 EPOCHS = 2
-GENERATIONS = 4
+GENERATIONS = 16
+# The share of sequences that a child takes apart, besides those with room.
+REOPENED = 0.1
 
 
 class Packing:
@@ -68,36 +72,92 @@ def _from_numbers(sizes: np.ndarray, capacity: int, numbers: np.ndarray) -> Pack
     return Packing(sizes, capacity, [b.tolist() for b in bins], np.empty(0, int))
 
 
+def fewest_sequences(sizes: np.ndarray, capacity: int) -> int:
+    """A lower bound of the sequences that documents of these sizes need.
+
+    Those over half a sequence need one each.  For every limit, smaller documents down to
+    it can only use the room of those that leave at least that much.
+    """
+    ordered = np.sort(sizes)
+    total = np.concatenate([[0], np.cumsum(ordered)])
+    half = np.searchsorted(ordered, capacity // 2, "right")
+    limits = np.concatenate([[0], np.unique(ordered[:half])])
+    joined = np.searchsorted(ordered, capacity - limits, "right")
+    small = total[half] - total[np.searchsorted(ordered, limits)]
+    room = (joined - half) * capacity - (total[joined] - total[half])
+    return int((len(sizes) - half + np.maximum(0, -((room - small) // capacity))).max())
+
+
+def fill_sequences(
+    sizes: np.ndarray, capacity: int, items: np.ndarray, spare: int, random: np.random.Generator
+) -> tuple[list[list[int]], np.ndarray]:
+    """New sequences of ``items`` that leave at most ``spare`` room, and the items in none of them.
+
+    Each starts with the largest item left and takes the one or two that fill it best, again
+    and again; equally good pairs are drawn at random.
+    """
+    ordered = items[np.argsort(sizes[items], kind="stable")]
+    values, starts = np.unique(sizes[ordered], return_index=True)
+    stacks = {size: same.tolist() for size, same in zip(values.tolist(), np.split(ordered, starts[1:]))}
+    filled, rest = [], []
+    while len(values):
+        chosen, members, room = [int(values[-1])], [], capacity
+        while chosen:
+            for size in chosen:
+                members.append(stacks[size].pop())
+                room -= size
+                if not stacks[size]:
+                    values = np.delete(values, np.searchsorted(values, size))
+            fitting = values[: np.searchsorted(values, room, "right")]
+            chosen = fitting[-1:].tolist()
+            smaller = fitting[: np.searchsorted(fitting, room // 2, "right")]
+            if len(smaller) and chosen[0] < room:
+                larger = fitting[np.searchsorted(fitting, room - smaller, "right") - 1]
+                sums = smaller + larger
+                for same in np.flatnonzero(smaller == larger).tolist():
+                    if len(stacks[int(smaller[same])]) < 2:
+                        sums[same] = 0
+                if sums.max() > chosen[0]:
+                    pair = random.choice(np.flatnonzero(sums == sums.max()))
+                    chosen = [int(smaller[pair]), int(larger[pair])]
+        if room <= spare:
+            filled.append(members)
+        else:
+            rest += members
+    return filled, np.array(rest, int)
+
+
 def cross(a: Packing, b: Packing, sizes: np.ndarray, capacity: int, random: np.random.Generator) -> Packing:
     """A child of ``a`` that holds some of the best-filled sequences of ``b``."""
     best = np.argsort(-b.fill, kind="stable")[: max(1, len(b.bins) // 2)]
-    injected = [b.bins[i] for i in best[random.random(len(best)) < 0.5].tolist()]
+    injected = [b.bins[i] for i in best[random.random(len(best)) < REOPENED].tolist()]
     taken = np.zeros(len(sizes), bool)
     for members in injected:
         taken[members] = True
     kept, loose = [list(m) for m in injected], []
-    # The emptiest sequences give their documents up too, or nothing could improve.
-    poor = set(np.argsort(a.fill, kind="stable")[: 1 + len(a.bins) // 50].tolist())
+    # Sequences with room and some others give their documents up too, or nothing could improve.
+    opened = (a.fill < 1) | (random.random(len(a.bins)) < REOPENED)
     for i, members in enumerate(a.bins):
         inside = taken[members]
-        if i in poor or inside.any():
+        if opened[i] or inside.any():
             loose += [m for m, t in zip(members, inside) if not t]
         else:
             kept.append(list(members))
-    return Packing(sizes, capacity, kept, np.array(loose, int))
+    filled, rest = fill_sequences(sizes, capacity, np.array(loose, int), 0, random)
+    return Packing(sizes, capacity, kept + filled, rest)
 
 
 def evolve(sizes: np.ndarray, capacity: int, population: list[np.ndarray], seed: int, generations: int = GENERATIONS) -> list[np.ndarray]:
     """The population after some generations, best first; an empty one is founded first."""
     random, every = np.random.default_rng(seed), np.arange(len(sizes))
     members = [_from_numbers(sizes, capacity, p) for p in population]
-    fewest = -(-int(sizes.sum()) // capacity)
+    fewest = fewest_sequences(sizes, capacity)
     if not members:
         members.append(Packing(sizes, capacity, [], every))
-        while len(members) < POPULATION and members[0].fitness[0] > fewest:
-            start = random.permutation(every)[: len(every) // 4]
-            first = Packing(sizes, capacity, [], start)
-            members.append(Packing(sizes, capacity, first.bins, np.setdiff1d(every, start)))
+        while len(members) < POPULATION and min(m.fitness[0] for m in members) > fewest:
+            # Full sequences only, or all that can be filled.
+            filled, rest = fill_sequences(sizes, capacity, every, 0 if len(members) % 2 else capacity, random)
+            members.append(Packing(sizes, capacity, filled, rest))
     members.sort(key=lambda m: m.fitness)
     for _ in range(generations):
         if members[0].fitness[0] <= fewest or len(members) < 2:

@@ -19,7 +19,7 @@ from bankpanel.llm.components import connected_components
 from bankpanel.llm.decontaminate import find_contamination, words_of
 from bankpanel.llm.html_blocks import read_blocks
 from bankpanel.llm.main_text import extract_main_text, train_labeller
-from bankpanel.llm.packing import pack_documents
+from bankpanel.llm.packing import evolve, fewest_sequences, pack_documents
 from bankpanel.llm.passage_dedup import byte_anchors, remove_shared_passages
 from bankpanel.llm.quality import grams, score_quality, train_quality
 from bankpanel.llm.repeat_dedup import remove_repeated_passages
@@ -158,6 +158,23 @@ def test_benchmark_passages(spark, documents):
     assert by_id(find_contamination(documents, spark.createDataFrame(items, "item_id int, text string"))) == expected
 
 
+def test_packing_search_fills_sequences_that_best_fit_cannot():
+    # Made-up sizes: three documents each fill one of 1000 sequences; best fit alone needs over 1100.
+    random, capacity = np.random.default_rng(1), 4096
+    first = random.integers(capacity // 4, capacity // 2, 1000)
+    second = random.integers(capacity // 4, (capacity - first) // 2 + 1)
+    sizes = random.permutation(np.concatenate([first, second, capacity - first - second]))
+    founders, found = (evolve(sizes, capacity, [], 0, generations=g)[0] for g in (0, 16))
+    assert np.bincount(found, weights=sizes).max() <= capacity and len(found) == len(sizes)
+    assert fewest_sequences(sizes, capacity) == 1000 <= found.max() + 1 < founders.max() + 1
+    assert found.max() + 1 <= 1005
+
+
+@pytest.mark.parametrize("sizes,fewest", [([], 0), ([10], 1), ([6, 6, 6], 3), ([6, 6, 5, 5], 3), ([5, 5, 5, 5], 2), ([7, 7, 4, 4, 4], 4), ([1] * 21, 3)])
+def test_fewest_sequences_is_the_best_possible_for_small_cases(sizes, fewest):
+    assert fewest_sequences(np.array(sizes, np.int64), 10) == fewest
+
+
 def test_packing_is_a_round_trip(documents):
     tokenizer, capacity = Tokenizer.from_str(tokenizer_definition()), 256
     pieces = pack_documents(documents, capacity=capacity).collect()
