@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpanel.plans import datasets as ds
-from bankpanel.plans import dynamics, ingest, lifecycle, profile, refresh
+from bankpanel.plans import comparison, dynamics, ingest, lifecycle, profile, refresh
 from bankpanel.session import output_root
 from bankpanel.sources import read_bank_filings, read_series, read_staged_panel, table_path
 
@@ -180,6 +180,16 @@ def entity_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.entity_directory(_panel(spark, tables_dir))
 
 
+def bank_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five banks most like each bank on each report date."""
+    return comparison.bank_peers(_panel(spark, tables_dir))
+
+
+def leverage_size_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How leverage moves with size, within banks and net of each date."""
+    return comparison.leverage_size_regression(_panel(spark, tables_dir))
+
+
 # --------------------------------------------------------------------- profiles
 
 
