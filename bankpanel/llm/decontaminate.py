@@ -2,14 +2,16 @@
 
 A benchmark is cut into windows of consecutive words.  Of its word grams and of those of
 the documents, winnowing keeps the smallest hash of each stretch, chosen so that a shared
-window always leaves a fingerprint common to both.  Common fingerprints are extended word
-by word in both directions, so hashes only propose and the words decide.
+window always leaves a fingerprint common to both.  The fingerprints are joined, and each
+match is extended word by word in both directions, so hashes only propose and the words
+decide.  A bitmap of fixed size tells the documents beforehand which of their fingerprints
+the benchmark cannot have; if a large benchmark fills it, the join has more rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,125 +19,116 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpanel.llm.stored import stored
 from bankpanel.llm.winnowing import gram_hashes, winnow
 
 # Letters, digits and everything outside ASCII; applied to lower-cased UTF-8 bytes.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-# The benchmark is handed to the executors in blocks of at most this many bytes of text
-# (a longer item is a block of its own), so that a task holds one block at a time.
-BLOCK_BYTES = 32 << 20
+# Bits of the map of benchmark fingerprints, which every task holds (8 MB).
+MAP_BITS = 1 << 26
 _BATCH_WORDS = 1 << 18
+_MARK = "struct<mark:bigint,size:int,first:int,before:int,words:binary>"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return WORD.findall((text or b"").lower())
 
 
-class Windows:
-    """The windows of one benchmark block, with their fingerprints."""
-
-    def __init__(self, items: list[tuple[object, bytes]], window: int):
-        self.window, self.gram = window, max(1, window // 2)
-        self.ids, self.words = [i for i, _ in items], [words_of(t) for _, t in items]
-        self.places, self.whole = defaultdict(list), defaultdict(lambda: defaultdict(list))
-        for k, words in enumerate(self.words):
-            if len(words) >= window:
-                grams = gram_hashes(_hashes(words), self.gram)
-                for p in winnow(grams, window - self.gram + 1).tolist():
-                    self.places[int(grams[p])].append((k, p))
-            elif words:
-                self.whole[len(words)][int(gram_hashes(_hashes(words), len(words))[0])].append(k)
-        self.known = np.array(sorted(self.places), np.uint64)
-        self.short = {n: np.array(sorted(found), np.uint64) for n, found in self.whole.items()}
-
-    def hits(self, words: list[bytes], hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(first word, end, item) of every occurrence, joined into runs, in a row of documents.
-
-        ``starts`` has the first word of each document and, last, the number of words.
-        """
-        grams = gram_hashes(hashes, self.gram)
-        kept = winnow(grams, self.window - self.gram + 1)
-        kept = kept[_among(grams[kept], self.known)]
-        reached: dict[tuple[int, int], int] = {}
-        for p, document in zip(kept.tolist(), (np.searchsorted(starts, kept, "right") - 1).tolist()):
-            low, high = int(starts[document]), int(starts[document + 1])
-            for item, q in self.places[int(grams[p])]:
-                if reached.get((item, p - q), -1) > p:
-                    continue
-                other = self.words[item]
-                a, b, most = 0, 0, min(high - p, len(other) - q)
-                while b < most and words[p + b] == other[q + b]:
-                    b += 1
-                most = min(p - low, q)
-                while b and a < most and words[p - a - 1] == other[q - a - 1]:
-                    a += 1
-                reached[item, p - q] = p + b
-                if a + b >= self.window:
-                    yield p - a, p + b, item
-        for length, known in self.short.items():
-            grams = gram_hashes(hashes, length)
-            for p in np.flatnonzero(_among(grams, known)).tolist():
-                if p + length <= starts[np.searchsorted(starts, p, "right")]:
-                    for item in self.whole[length][int(grams[p])]:
-                        if words[p : p + length] == self.words[item]:
-                            yield p, p + length, item
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    # The windows and the documents are hashed in one process, so its own hash serves.
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-
-
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
-    block, size = [], 0
-    for item, text in benchmark.toLocalIterator():
-        if block and size + len(text) > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item, bytes(text)))
-        size += len(text)
-    yield block
-
-
-def _rows(texts: list[bytes | None], blocks: list, window: int) -> Iterator[tuple[int, int, set]]:
-    """(words, hit words, items) of each text."""
-    done = 0
-    while done < len(texts):
-        words, starts = [], [0]
-        while done < len(texts) and len(words) < _BATCH_WORDS:
-            words += words_of(texts[done])
-            starts.append(len(words))
-            done += 1
-        hashes, bounds = _hashes(words), np.array(starts)
-        hit, items = np.zeros(len(words) + 1, bool), defaultdict(set)
-        for block in blocks:
-            for first, end, item in block(window).hits(words, hashes, bounds):
-                hit[first:end] = True
-                items[int(np.searchsorted(bounds, first, "right")) - 1].add(block(window).ids[item])
-        total = np.concatenate([[0], np.cumsum(hit)])
-        for k, (a, b) in enumerate(zip(starts, starts[1:])):
-            yield b - a, int(total[b] - total[a]), items.get(k, set())
-
-
-class _Block:
-    """A broadcast benchmark block whose windows each Python process prepares once."""
-
-    def __init__(self, sent):
-        self.sent, self.ready = sent, None
-
-    def __getstate__(self):
-        return {"sent": self.sent, "ready": None}
-
-    def __call__(self, window: int) -> Windows:
-        if self.ready is None:
-            self.ready = Windows(self.sent.value, window)
-        return self.ready
+def _marks(words: list[bytes], starts: np.ndarray, window: int, shorter: list[int], known=None) -> Iterator[tuple[int, dict]]:
+    """The text and the surroundings of each fingerprint in a row of texts.
+
+    ``starts`` has the first word of each text and, last, the number of words.  Surroundings
+    hold every window with the fingerprint in it.  Runs of each length in ``shorter`` are
+    fingerprints too.  ``known`` says which hashes matter.
+    """
+    hashes, gram = _hashes(words), max(1, window // 2)
+    for size in (window, *shorter):
+        length = gram if size == window else size
+        grams = gram_hashes(hashes, length)
+        kept = winnow(grams, window - gram + 1) if size == window else np.arange(len(grams))
+        if known is not None:
+            kept = kept[known(grams[kept])]
+        text = np.searchsorted(starts, kept, "right") - 1
+        low, high = starts[text], starts[text + 1]
+        inside = kept + length <= high
+        first, last = np.maximum(low, kept - size + length), np.minimum(high, kept + size)
+        for k in np.flatnonzero(inside & (last - first >= size)).tolist():
+            p, a, b = int(kept[k]), int(first[k]), int(last[k])
+            yield int(text[k]), {
+                "mark": int(grams[p].view(np.int64)), "size": size, "first": p - int(low[k]), "before": p - a, "words": b" ".join(words[a:b])}
+
+
+def _item_marks(window: int):
+    def run(batches):
+        for batch in batches:
+            found = []
+            for item, text in zip(batch["item"].to_pylist(), batch["text"].to_pylist()):
+                words = words_of(text)
+                size = min(len(words), window)
+                # A short item is one window, and its only run of its own length.
+                marks = _marks(words, np.array([0, len(words)]), window, [size] if size < window else []) if words else ()
+                found += [(item, m["mark"], m["size"], m["before"], m["words"]) for _, m in marks]
+            columns = zip(*found) if found else [[]] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["item", "mark", "size", "item_before", "item_words"])
+
+    return run
+
+
+def _document_marks(sent, window: int, shorter: list[int]):
+    kind = pa.list_(pa.struct([("mark", pa.int64()), ("size", pa.int32()), ("first", pa.int32()), ("before", pa.int32()), ("words", pa.binary())]))
+
+    def run(batches):
+        bits = sent.value
+
+        def known(hashes):
+            slots = hashes & np.uint64(MAP_BITS - 1)
+            return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+        for batch in batches:
+            texts, done = batch["text"], 0
+            while done < batch.num_rows:
+                begun, words, starts = done, [], [0]
+                while done < batch.num_rows and len(words) < _BATCH_WORDS:
+                    words += words_of(texts[done].as_py())
+                    starts.append(len(words))
+                    done += 1
+                marks = [[] for _ in starts[1:]]
+                for k, mark in _marks(words, np.array(starts), window, shorter, known):
+                    marks[k].append(mark)
+                rows = batch.slice(begun, done - begun)
+                yield pa.record_batch([rows["id"], rows["row"], pa.array(np.diff(starts), pa.int64()), pa.array(marks, kind)], ["id", "row", "n_words", "marks"])
+
+    return run
+
+
+def _extended(batches):
+    """The run of equal words around each match, where it is as long as a window."""
+    for batch in batches:
+        found = []
+        for row, item, size, first, before, words, item_before, item_words in zip(*(c.to_pylist() for c in batch.columns)):
+            ours, theirs = words.split(b" "), item_words.split(b" ")
+            a, b = 0, 0
+            while before + b < len(ours) and item_before + b < len(theirs) and ours[before + b] == theirs[item_before + b]:
+                b += 1
+            while a < min(before, item_before) and ours[before - a - 1] == theirs[item_before - a - 1]:
+                a += 1
+            if b and a + b >= size:
+                found.append((row, first - a, first + b, item))
+        columns = zip(*found) if found else [[]] * 4
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.string()))], ["row", "first", "end", "item"])
+
+
+def _bitmap(marks: DataFrame) -> np.ndarray:
+    """One bit for each fingerprint, by its lowest bits."""
+    slot = F.col("mark").bitwiseAND(F.lit(MAP_BITS - 1))
+    rows = marks.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(MAP_BITS // 64, np.uint64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
 
 
 def find_contamination(
@@ -151,20 +144,22 @@ def find_contamination(
     (ids as sorted strings) and contaminated.
     """
     spark = documents.sparkSession
-    texts = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("string").cast("binary")).where(
-        F.col(item_text_col).isNotNull()).toDF("item", "text")
-    blocks = [_Block(spark.sparkContext.broadcast(block)) for block in _blocks(texts)]
-
-    def run(batches):
-        for batch in batches:
-            rows = list(_rows(batch["text"].to_pylist(), blocks, window))
-            yield pa.record_batch([
-                batch["id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                pa.array([sorted(i for i in r[2] if i is not None) for r in rows], pa.list_(pa.string())),
-            ], ["id", "n_words", "n_hit", "items"])
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").cast("binary").alias("text"))
+    benchmark_marks = stored(items.mapInArrow(_item_marks(window), "item string, mark long, size int, item_before int, item_words binary").distinct(), "benchmark")
+    shorter = [r["size"] for r in benchmark_marks.where(F.col("size") < window).select("size").distinct().collect()]
+    sent = spark.sparkContext.broadcast(_bitmap(benchmark_marks))
 
-    read = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    read = documents.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("string").cast("binary").alias("text"))
     kind = read.schema["id"].dataType.simpleString()
-    return read.mapInArrow(run, f"id {kind}, n_words bigint, n_hit bigint, items array<string>").select(
-        F.col("id").alias(id_col), "n_words", "n_hit", "items", (F.col("n_hit") > 0).alias("contaminated")
+    marked = stored(read.mapInArrow(_document_marks(sent, window, shorter), f"id {kind}, row long, n_words long, marks array<{_MARK}>"), "marked")
+    pairs = marked.select("row", F.explode("marks").alias("m")).select("row", "m.*").join(benchmark_marks, ["mark", "size"])
+    runs = pairs.select("row", "item", "size", "first", "before", "words", "item_before", "item_words").mapInArrow(_extended, "row long, first int, end int, item string")
+    hits = runs.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("runs"), F.array_sort(F.collect_set("item")).alias("items"))
+    # Runs are in order, so each adds the words beyond the furthest end before it.
+    covered = F.expr("""aggregate(runs, struct(0L as n, 0 as reach),
+        (s, r) -> struct(s.n + greatest(0, r.end - greatest(r.first, s.reach)) as n, greatest(s.reach, r.end) as reach), s -> s.n)""")
+    found = marked.select("id", "row", "n_words").join(hits.select("row", covered.alias("n_hit"), "items"), "row", "left")
+    return found.select(
+        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"),
     )
