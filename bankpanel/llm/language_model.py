@@ -48,7 +48,7 @@ _LONGEST = 64
 _BATCH = 4096
 _START = HEAD + TAIL_CLASSES
 _COUNTED = 500_000
-_FREQUENT = 24
+_FREQUENT = 12
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
@@ -166,7 +166,7 @@ def context_rows(codes: np.ndarray, first: np.ndarray, about: np.ndarray | int =
 def _sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct numbers in ``row``, and for each the sum of its lines of ``values``.
 
-    Rare and very frequent rows, which are most, do not go through the slower general sum.
+    Frequent rows are summed one by one.
     """
     order = np.argsort(row, kind="stable")
     starts = np.flatnonzero(np.diff(row[order], prepend=-1))
@@ -175,10 +175,11 @@ def _sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     for i in np.flatnonzero(counts >= _FREQUENT).tolist():
         lines = values.take(order[starts[i] : starts[i] + counts[i]], 0)
         sums[i] = np.ones(len(lines), np.float32) @ lines
-    some = (counts > 1) & (counts < _FREQUENT)
-    if some.any():
-        sizes = counts[some]
-        sums[some] = np.add.reduceat(values.take(order[np.repeat(some, counts)], 0), np.cumsum(sizes) - sizes, 0)
+    # All other rows add their second line at once, then their third, and so on.
+    some = np.flatnonzero((counts > 1) & (counts < _FREQUENT))
+    for k in range(1, _FREQUENT - 1):
+        sums[some] += values.take(order[starts[some] + k], 0)
+        some = some[counts[some] > k + 1]
     return row[order[starts]], sums
 
 
