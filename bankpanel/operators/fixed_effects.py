@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankpanel.session import checkpoint_dir
+from bankpanel.session import checkpoint_dir, ship_package
 
 # Below this typical size, what the intercepts leave of the regressor is rounding.
 _ROUNDING = 1e-11
@@ -27,6 +27,7 @@ def two_way_regression(rows: DataFrame, unit: str, period: str, x: str, y: str)
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
+    ship_package(spark)
     n, of_unit = F.count(F.lit(1)), Window.partitionBy("unit")
 
     def centred(value):
