@@ -12,7 +12,7 @@ that can:
    (``<state>/arrived``), keyed by the batch id, so a replayed batch after a
    restart is recognised and not added twice.  The store is one table
    partitioned by batch, run and report day, so jobs keyed by date reread only
-   the days a batch touches.
+   the days a batch touches.  It keeps the columns that the job reads.
 2. The keys the batch touches (a holding company and date, a date, or
    everything for cohorts) are recomputed from all arrived rows with the same
    batch operators the published datasets use, so the result always equals
@@ -121,39 +121,37 @@ class KeyedRefresh:
 
     ``input_keys`` are the panel columns that pick the arrived rows to reread
     (empty for a full recompute); ``output_keys`` are the matching output
-    columns; ``compute`` builds output rows from panel rows.
+    columns; ``compute`` builds output rows from the panel ``columns`` it names.
     """
 
     compute: Callable[[DataFrame], DataFrame]
     input_keys: Sequence[str]
     output_keys: Sequence[str]
+    columns: Sequence[str]
     by_date: bool = False
 
 
 # The arrived store is one table partitioned by batch, run and report day:
 # readers keep committed runs only, and a job keyed by date rereads only the
-# days a batch touches.
+# days a batch touches.  Other jobs reread every day, so theirs lie together.
 _BATCH, _RUN, _DAY = "_batch", "_run", "_day"
-ARRIVED_SCHEMA = T.StructType(
-    [
-        *STAGED_FILE_SCHEMA.fields,
-        T.StructField(_BATCH, T.LongType()),
-        T.StructField(_RUN, T.StringType()),
-        T.StructField(_DAY, T.StringType()),
-    ]
-)
+_ALL_DAYS = "all"
+_PLACE_FIELDS = [T.StructField(_BATCH, T.LongType()), T.StructField(_RUN, T.StringType()), T.StructField(_DAY, T.StringType())]
 
 
 def _day_of(c: str) -> F.Column:
     return F.date_format(F.col(c), "yyyyMMdd")
 
 
-def _commit_arrival(batch: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+def _commit_arrival(batch: DataFrame, paths: StreamPaths, batch_id: int, spec: KeyedRefresh) -> None:
     name = f"arrived-{batch_id:012d}"
     if latest_commit(batch.sparkSession, paths.state, name) is None:
         run = new_run_id()
         data = f"{paths.state}/arrived/{_BATCH}={batch_id}/{_RUN}={run}"
-        rows = batch.withColumn(_DAY, _day_of("date"))
+        rows = batch.select(*spec.columns, (_day_of("date") if spec.by_date else F.lit(_ALL_DAYS)).alias(_DAY))
+        if spec.by_date:
+            # A few files for each day, however many tasks read the batch.
+            rows = rows.hint("rebalance", _DAY)
         write_committed(rows, paths.state, name, run_id=run, partition_by=[_DAY], data_path=data)
 
 
@@ -173,10 +171,11 @@ def _committed_runs(spark: SparkSession, paths: StreamPaths, upto: int) -> list[
 
 
 def _arrived(
-    spark: SparkSession, paths: StreamPaths, runs: list[str], days: list[str] | None = None
+    spark: SparkSession, paths: StreamPaths, spec: KeyedRefresh, runs: list[str], days: list[str] | None = None
 ) -> DataFrame:
     """Committed arrived rows of ``runs`` (and ``days``), read with partition pruning."""
-    rows = spark.read.schema(ARRIVED_SCHEMA).parquet(f"{paths.state}/arrived").where(F.col(_RUN).isin(runs))
+    schema = T.StructType([STAGED_FILE_SCHEMA[c] for c in spec.columns] + _PLACE_FIELDS)
+    rows = spark.read.schema(schema).parquet(f"{paths.state}/arrived").where(F.col(_RUN).isin(runs))
     if days is not None:
         rows = rows.where(F.col(_DAY).isin(days))
     return rows
@@ -190,15 +189,15 @@ def _refresh(spark: SparkSession, paths: StreamPaths, batch_id: int, spec: Keyed
     previous_path = latest_commit(spark, paths.root, f"{paths.name}/output")
     runs = _committed_runs(spark, paths, batch_id)
     if not spec.input_keys or previous_path is None:
-        fresh = spec.compute(_panel_rows(_arrived(spark, paths, runs)))
+        fresh = spec.compute(_panel_rows(_arrived(spark, paths, spec, runs)))
     else:
         this_run = latest_commit(spark, paths.state, f"arrived-{batch_id:012d}").rstrip("/").rsplit("=", 1)[1]
-        raw_batch = _arrived(spark, paths, [this_run])
+        raw_batch = _arrived(spark, paths, spec, [this_run])
         days = None
         if spec.by_date:
             # One entry per report day in the batch: bounded by the calendar.
             days = [r[0] for r in raw_batch.where(F.col(_DAY).isNotNull()).select(_DAY).distinct().collect()]
-        arrived = _panel_rows(_arrived(spark, paths, runs, days))
+        arrived = _panel_rows(_arrived(spark, paths, spec, runs, days))
         batch_rows = _panel_rows(raw_batch)
         touched = batch_rows.where(
             F.lit(True) if not spec.input_keys else F.expr(" AND ".join(f"{k} IS NOT NULL" for k in spec.input_keys))
@@ -227,7 +226,7 @@ def stream_refresh(
     """Keeps ``spec``'s output equal to its batch result over all arrived filings."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _commit_arrival(batch, paths, batch_id)
+        _commit_arrival(batch, paths, batch_id, spec)
         _refresh(batch.sparkSession, paths, batch_id, spec)
 
     stream = arriving(spark, source, STAGED_FILE_SCHEMA, files_per_batch)
@@ -249,9 +248,12 @@ def _holding_totals(panel: DataFrame) -> DataFrame:
     return consolidate(panel, "bhcid", "date", ("assets", "equity", "cash"), entity="rssdid")
 
 
-HOLDING_TOTALS = KeyedRefresh(_holding_totals, ("bhcid", "date"), ("bhcid", "date"), by_date=True)
+_LEVERAGE = ("rssdid", "date", "assets", "equity")
+HOLDING_TOTALS = KeyedRefresh(
+    _holding_totals, ("bhcid", "date"), ("bhcid", "date"), ("bhcid", "date", "rssdid", "assets", "equity", "cash"), by_date=True
+)
 CROSS_SECTION = KeyedRefresh(
-    lambda p: panel_cross_section(ds.bank_leverage_series(p)), ("date",), ("ds",), by_date=True
+    lambda p: panel_cross_section(ds.bank_leverage_series(p)), ("date",), ("ds",), _LEVERAGE, by_date=True
 )
-COUNT_QUARTILE = KeyedRefresh(ds.leverage_by_count_quartile, (), ())
-VALUE_QUARTILE = KeyedRefresh(ds.leverage_by_value_quartile, (), ())
+COUNT_QUARTILE = KeyedRefresh(ds.leverage_by_count_quartile, (), (), _LEVERAGE)
+VALUE_QUARTILE = KeyedRefresh(ds.leverage_by_value_quartile, (), (), _LEVERAGE)
