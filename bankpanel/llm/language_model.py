@@ -46,6 +46,10 @@ END = b""
 # Longer words are known by a digest of this length.
 _LONGEST = 64
 _BATCH = 4096
+# Tokens whose odds stay in a processor's cache.
+_BLOCK = 256
+# Rows of a weight table that travel together, so that no large array is copied whole on its way.
+_SENT_ROWS = 1 << 10
 _START = HEAD + TAIL_CLASSES
 _COUNTED = 500_000
 _FREQUENT = 12
@@ -164,22 +168,24 @@ def context_rows(codes: np.ndarray, first: np.ndarray, about: np.ndarray | int =
 
 
 def _sums_by_row(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct numbers in ``row``, and for each the sum of its lines of ``values``.
+    """The distinct numbers in ``row``, most frequent first, and for each the sum of its lines of ``values``.
 
     Frequent rows are summed one by one.
     """
-    order = np.argsort(row, kind="stable")
+    # Short integers are sorted by their digits.
+    order = np.argsort(row.astype(np.uint16), kind="stable")
     starts = np.flatnonzero(np.diff(row[order], prepend=-1))
     counts = np.diff(np.r_[starts, len(row)])
-    sums = values.take(order[starts], 0)
-    for i in np.flatnonzero(counts >= _FREQUENT).tolist():
-        lines = values.take(order[starts[i] : starts[i] + counts[i]], 0)
-        sums[i] = np.ones(len(lines), np.float32) @ lines
+    ranked = np.argsort((len(row) - counts).astype(np.uint16), kind="stable")
+    starts, counts = starts[ranked], counts[ranked]
+    sums, ones = values.take(order[starts], 0), np.ones(len(row), np.float32)
+    frequent = np.count_nonzero(counts >= _FREQUENT)
+    for i, (start, count) in enumerate(zip(starts[:frequent].tolist(), counts[:frequent].tolist())):
+        sums[i] = ones[:count] @ values.take(order[start : start + count], 0)
     # All other rows add their second line at once, then their third, and so on.
-    some = np.flatnonzero((counts > 1) & (counts < _FREQUENT))
     for k in range(1, _FREQUENT - 1):
+        some = slice(frequent, np.count_nonzero(counts > k))
         sums[some] += values.take(order[starts[some] + k], 0)
-        some = some[counts[some] > k + 1]
     return row[order[starts]], sums
 
 
@@ -193,19 +199,25 @@ class Maxent:
 
     def _step(self, level: int, rows: np.ndarray, bias: np.ndarray, outcome: np.ndarray, rate: float) -> np.ndarray:
         """Log-probabilities of the outcomes; with a rate, the weights follow their gradient."""
-        table, at = self.weights[level], np.arange(len(rows))
-        odds = table.take(rows[:, 0], 0)
-        for row in rows.T[1:]:
-            odds += table.take(row, 0)
-        odds += bias
-        odds -= odds.max(1, keepdims=True)
-        right = odds[at, outcome]
-        np.exp(odds, out=odds)
-        sums = odds.sum(1)
-        found = right - np.log(sums)
+        table, found = self.weights[level], np.empty(len(rows), np.float32)
+        odds = np.empty((len(rows), table.shape[1]), np.float32)
+        more = np.empty((min(len(rows), _BLOCK), table.shape[1]), np.float32)
+        for start in range(0, len(rows), _BLOCK):
+            block = slice(start, start + _BLOCK)
+            part, right = odds[block], (np.arange(len(odds[block])), outcome[block])
+            table.take(rows[block, 0], 0, out=part, mode="clip")
+            for row in rows[block].T[1:]:
+                part += table.take(row, 0, out=more[: len(part)], mode="clip")
+            part += bias[block] if bias.ndim > 1 else bias
+            part -= part.max(1, keepdims=True)
+            found[block] = part[right]
+            np.exp(part, out=part)
+            sums = part.sum(1)
+            found[block] -= np.log(sums)
+            if rate:
+                part *= (-1 / sums)[:, None]
+                part[right] += 1
         if rate:
-            odds *= (-1 / sums)[:, None]
-            odds[at, outcome] += 1
             for row in rows.T:
                 touched, slope = _sums_by_row(row, odds)
                 self.moved[level][touched] += np.einsum("ij,ij->i", slope, slope) * (rows.shape[1] / slope.shape[1])
@@ -293,14 +305,17 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, task
             for level, (old, new) in enumerate(zip(sent.value.weights, own.weights)):
                 # Tasks count for a row by how far they moved it.
                 moved = own.moved[level] - sent.value.moved[level]
-                yield level, np.concatenate([(new - old) * moved[:, None], moved[:, None]], 1)
+                for start in range(0, ROWS, _SENT_ROWS):
+                    part = slice(start, start + _SENT_ROWS)
+                    yield level * ROWS + start, np.concatenate([(new[part] - old[part]) * moved[part, None], moved[part, None]], 1)
 
         part = encoded.where(F.col("learn") & (F.pmod(F.xxhash64("row"), F.lit(rounds)) == number)).select("codes").coalesce(tasks)
-        for level, sums in array_sums(part, learned, np.float32).items():
-            sums = sums.reshape(ROWS, -1)
-            model.weights[level] += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9)
-            model.moved[level] += sums[:, -1]
-        sent.unpersist()
+        for key, sums in array_sums(part, learned, np.float32).items():
+            level, start = divmod(key, ROWS)
+            rows, sums = slice(start, start + _SENT_ROWS), sums.reshape(_SENT_ROWS, -1)
+            model.weights[level][rows] += sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9)
+            model.moved[level][rows] += sums[:, -1]
+        sent.destroy()
     return model
 
 
@@ -325,8 +340,10 @@ def score_texts(
     vocabulary = read_vocabulary(words, common_words)
     context, kind = documents.sparkSession.sparkContext, read.schema["id"].dataType.simpleString()
     numbers = "n_tokens long, n_known long, counts double, shares double"
+    known = context.broadcast(vocabulary)
     encoded = stored(read.mapInArrow(
-        _encoded(context.broadcast(vocabulary)), f"id {kind}, row long, learn boolean, codes binary, {numbers}, other array<binary>, times array<int>"), "texts")
+        _encoded(known), f"id {kind}, row long, learn boolean, codes binary, {numbers}, other array<binary>, times array<int>"), "texts")
+    known.destroy()
     sent = context.broadcast(train(encoded, vocabulary, rounds, task_tokens))
 
     def run(batches):

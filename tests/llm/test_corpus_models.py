@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from bankpanel.llm import language_model
 from bankpanel.llm.language_model import HEAD, HEAD_CLASSES, MEMBERS, Maxent, Vocabulary, score_texts, tail_class, tokens_of
 from bankpanel.llm.spectrum import eigenvalues_above, leading_eigenvectors
 from bankpanel.llm.token_alignment import Aligner, align_tokenizers, byte_level_tokens, piece_tokens
@@ -163,3 +164,26 @@ def test_held_out_texts_are_more_likely_than_by_counts(spark):
     rows = [(i, " ".join(chance.choice(kinds[i % 3], 60))) for i in range(600)]
     found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 60).where("doc_id < 60").agg(F.sum("base_score"), F.sum("score")).first()
     assert found[1] > 0.85 * found[0]
+
+
+def test_gradients_of_equal_rows_add_up():
+    chance = np.random.default_rng(7)
+    rows, values = np.r_[chance.integers(0, 300, 900), np.full(40, 5)], chance.normal(size=(940, 8)).astype(np.float32)
+    found, sums = language_model._sums_by_row(rows, values)
+    want = np.zeros((300, 8))
+    np.add.at(want, rows, values)
+    assert sorted(found) == sorted(set(rows.tolist()))
+    np.testing.assert_allclose(sums, want[found], atol=1e-4)
+
+
+def test_weights_travel_in_small_pieces(documents, monkeypatch):
+    sizes, array_sums = [], language_model.array_sums
+
+    def measured(*args):
+        found = array_sums(*args)
+        sizes.extend(v.nbytes for v in found.values())
+        return found
+
+    monkeypatch.setattr(language_model, "array_sums", measured)
+    assert score_texts(documents, F.lit(True)).count() == len(TEXTS)
+    assert 0 < max(sizes) < 1 << 20
